@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from follownet.operators.edges import vertices as edge_vertices
-from follownet.session import cut_lineage, partition_count
+from follownet.session import new_run_folder, partition_count, write_and_reload
 
 DISTANCE = "distance"
 ORIGIN = "origin"
@@ -66,24 +66,38 @@ def _offers(level: DataFrame, graph: DataFrame, mode: str) -> DataFrame:
     )
 
 
+LevelStore = Callable[[DataFrame, int], tuple[DataFrame, int]]
+
+
+def level_folder_store(folder: str) -> LevelStore:
+    """Store level ``r`` as Parquet under ``folder/level=r`` and re-read it."""
+
+    def store(df: DataFrame, level: int) -> tuple[DataFrame, int]:
+        return write_and_reload(df, f"{folder.rstrip('/')}/level={level:05d}")
+
+    return store
+
+
 def frontier_search(
     edges: DataFrame,
     seeds: DataFrame,
     mode: str = DISTANCE,
     max_rounds: int | None = None,
-    store: Callable[[DataFrame, int], DataFrame] | None = None,
+    store: LevelStore | None = None,
     levels: Sequence[DataFrame] | None = None,
 ) -> DataFrame:
     """Breadth-first levels from ``seeds`` (vertex, distance=0[, origin | path]).
 
     Returns every reached vertex once with its level's columns.  ``store``
-    persists level ``r`` and returns it re-read (default: a checkpoint);
-    ``levels`` resumes from levels already stored, the last being the frontier.
+    writes level ``r``, returning it re-read with its row count (default: a
+    fresh folder under the shared checkpoint folder); ``levels`` resumes
+    from levels already stored, the last being the frontier.
     """
-    keep = store or (lambda df, _round: cut_lineage(df))
+    run_folder = new_run_folder(edges.sparkSession, "search")
+    keep = store or level_folder_store(run_folder)
     graph = search_graph(edges)
     n = partition_count(edges.sparkSession)
-    done = list(levels) if levels else [keep(seeds, 0)]
+    done = list(levels) if levels else [keep(seeds, 0)[0]]
     visited = done[0]
     pending = list(done[1:])
     frontier = done[-1]
@@ -94,15 +108,15 @@ def frontier_search(
             for seen in [visited, *pending]:
                 new = new.join(seen.select("vertex"), "vertex", "left_anti")
             rounds += 1
-            new = keep(new, rounds)
-            if new.isEmpty():
+            new, count = keep(new, rounds)
+            if count == 0:
                 break
             done.append(new)
             pending.append(new)
             frontier = new
             if len(pending) >= COMPACT_EVERY:
                 merged = reduce(DataFrame.unionByName, [visited.select("vertex"), *[p.select("vertex") for p in pending]])
-                visited = cut_lineage(merged.repartition(n, "vertex"))
+                visited, _ = write_and_reload(merged.repartition(n, "vertex"), f"{run_folder}/visited={rounds:05d}")
                 pending = []
     finally:
         graph.unpersist()

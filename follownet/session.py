@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings applied by build_session; each favours runtime re-planning (AQE),
 # skew splitting and partial aggregation over hand-set partition counts.
@@ -86,6 +87,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_and_reload(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``df`` as Parquet to ``path`` and return it re-read with its row count.
+
+    One job computes and writes the rows; the count comes from an
+    observation on that job.  The re-read table carries real file sizes, so
+    later joins are planned from measured, not estimated, statistics.
+    """
+    observation = Observation()
+    df.observe(observation, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    rows = int(observation.get.get("rows", 0))
+    return df.sparkSession.read.parquet(path), rows
+
+
 def partition_count(spark: SparkSession) -> int:
     """The shuffle partition count, used when a table is pre-partitioned once."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
