@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from follownet.operators.edges import vertices as edge_vertices
@@ -66,18 +66,63 @@ def _offers(level: DataFrame, graph: DataFrame, mode: str) -> DataFrame:
     )
 
 
-LevelStore = Callable[[DataFrame, int], tuple[DataFrame, int]]
+# A stored batch of levels: (re-read frame, rows, rows at its deepest level).
+LevelStore = Callable[[DataFrame, int], tuple[DataFrame, int, int]]
+
+# Frontiers at most this large that stopped growing are expanded several hops per job.
+SMALL_FRONTIER = 50_000
+TAIL_HOPS = 3
 
 
 def level_folder_store(folder: str) -> LevelStore:
-    """Store level ``r`` as Parquet under ``folder/level=r`` and re-read it."""
+    """Store the batch whose deepest level is ``level`` as Parquet under ``folder/level=...``.
+
+    One job writes the rows; their count and the count at the deepest level
+    are observed on that same job.
+    """
 
-    def store(df: DataFrame, level: int) -> tuple[DataFrame, int]:
-        return write_and_reload(df, f"{folder.rstrip('/')}/level={level:05d}")
+    def store(df: DataFrame, level: int) -> tuple[DataFrame, int, int]:
+        path = f"{folder.rstrip('/')}/level={level:05d}"
+        observation = Observation()
+        df.observe(
+            observation,
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(F.col(DISTANCE) == F.lit(level), 1)).alias("deepest"),
+        ).write.mode("overwrite").parquet(path)
+        metrics = observation.get
+        return df.sparkSession.read.parquet(path), int(metrics.get("rows") or 0), int(metrics.get("deepest") or 0)
 
     return store
 
 
+def _payload(mode: str) -> list[str]:
+    return {DISTANCE: [], ORIGIN: [ORIGIN], PATH: [PATH]}[mode]
+
+
+def _expand(frontier: DataFrame, graph: DataFrame, mode: str, hops: int, seen: Sequence[DataFrame]) -> DataFrame:
+    """The vertices first reached 1..``hops`` hops beyond ``frontier``, one row each.
+
+    Every hop drops vertices already stored as visited.  A vertex reached at
+    several hops keeps its smallest distance; its predecessors at that hop
+    all lie exactly one level closer, so origins and paths stay exact.
+    """
+    visited = reduce(DataFrame.unionByName, [piece.select("vertex") for piece in seen])
+    current = frontier
+    reached = []
+    for _ in range(hops):
+        current = _offers(current, graph, mode).join(visited, "vertex", "left_anti")
+        reached.append(current)
+    if hops == 1:
+        return reached[0]
+    payload = _payload(mode)
+    best = (
+        reduce(DataFrame.unionByName, reached)
+        .groupBy("vertex")
+        .agg(F.min(F.struct(F.col(DISTANCE), *[F.col(c) for c in payload])).alias("best"))
+    )
+    return best.select("vertex", *[F.col("best").getField(c).alias(c) for c in [DISTANCE, *payload]])
+
+
 def frontier_search(
     edges: DataFrame,
     seeds: DataFrame,
@@ -88,35 +133,48 @@ def frontier_search(
 ) -> DataFrame:
     """Breadth-first levels from ``seeds`` (vertex, distance=0[, origin | path]).
 
-    Returns every reached vertex once with its level's columns.  ``store``
-    writes level ``r``, returning it re-read with its row count (default: a
-    fresh folder under the shared checkpoint folder); ``levels`` resumes
-    from levels already stored, the last being the frontier.
+    Returns every reached vertex once with its level's columns; ``max_rounds``
+    bounds the depth.  ``store`` writes each batch of levels and re-reads it
+    (default: a fresh folder under the shared checkpoint folder); ``levels``
+    resumes from batches already stored, in order.
+
+    While the frontier grows, each job expands one hop.  Once it is small
+    and no longer growing (the thin tail of long chains), a job expands
+    several hops, so deep graphs need few jobs.
     """
-    run_folder = new_run_folder(edges.sparkSession, "search")
+    spark = edges.sparkSession
+    run_folder = new_run_folder(spark, "search")
     keep = store or level_folder_store(run_folder)
     graph = search_graph(edges)
-    n = partition_count(edges.sparkSession)
-    done = list(levels) if levels else [keep(seeds, 0)[0]]
-    visited = done[0]
-    pending = list(done[1:])
-    frontier = done[-1]
-    rounds = len(done) - 1
+    n = partition_count(spark)
+    if levels:
+        done = list(levels)
+        depth = int(done[-1].agg(F.max(DISTANCE)).first()[0] or 0)
+        frontier = done[-1].where(F.col(DISTANCE) == F.lit(depth))
+        frontier_size = frontier.count()
+    else:
+        first, frontier_size, _ = keep(seeds, 0)
+        done, depth, frontier = [first], 0, first
+    previous_size = frontier_size
+    visited, pending = done[0], list(done[1:])
     try:
-        while max_rounds is None or rounds < max_rounds:
-            new = _offers(frontier, graph, mode)
-            for seen in [visited, *pending]:
-                new = new.join(seen.select("vertex"), "vertex", "left_anti")
-            rounds += 1
-            new, count = keep(new, rounds)
-            if count == 0:
+        while frontier_size > 0 and (max_rounds is None or depth < max_rounds):
+            tail = depth > 0 and frontier_size <= SMALL_FRONTIER and frontier_size <= previous_size
+            hops = TAIL_HOPS if tail else 1
+            if max_rounds is not None:
+                hops = min(hops, max_rounds - depth)
+            batch = _expand(frontier, graph, mode, hops, [visited, *pending])
+            batch, rows, deepest = keep(batch, depth + hops)
+            depth += hops
+            if rows == 0:
                 break
-            done.append(new)
-            pending.append(new)
-            frontier = new
+            done.append(batch)
+            pending.append(batch)
+            previous_size, frontier_size = frontier_size, deepest
+            frontier = batch if hops == 1 else batch.where(F.col(DISTANCE) == F.lit(depth))
             if len(pending) >= COMPACT_EVERY:
                 merged = reduce(DataFrame.unionByName, [visited.select("vertex"), *[p.select("vertex") for p in pending]])
-                visited, _ = write_and_reload(merged.repartition(n, "vertex"), f"{run_folder}/visited={rounds:05d}")
+                visited, _ = write_and_reload(merged.repartition(n, "vertex"), f"{run_folder}/visited={depth:05d}")
                 pending = []
     finally:
         graph.unpersist()

@@ -215,8 +215,7 @@ def run_adjacency_shortest_paths(lines: DataFrame, out: str, source: int = 1) ->
     edges = adjacency.read_adjacency_files(spark, adjacency_path)
     rounds = f"{out}/rounds"
     done = storage.numbered_children(spark, rounds, "level=")
-    contiguous = [lvl for i, lvl in enumerate(done) if lvl == i]
-    levels = [spark.read.parquet(f"{rounds}/level={lvl:05d}") for lvl in contiguous]
+    levels = [spark.read.parquet(f"{rounds}/level={lvl:05d}") for lvl in done]
     if levels and levels[-1].isEmpty():
         levels = levels[:-1]
     store = paths.level_folder_store(rounds)
