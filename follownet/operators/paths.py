@@ -19,6 +19,7 @@ exact for any depth.  The driver only ever sees one row count per round.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
@@ -31,8 +32,10 @@ DISTANCE = "distance"
 ORIGIN = "origin"
 PATH = "path"
 
-# Levels kept as separate anti-join inputs before they are merged into one table.
-COMPACT_EVERY = 6
+# Recent batches kept as a separate anti-join input before they are merged into the
+# bucketed visited table: at most this many, and at most a quarter of its rows.
+COMPACT_EVERY = 12
+COMPACT_SHARE = 0.25
 
 
 def search_graph(edges: DataFrame) -> DataFrame:
@@ -99,18 +102,41 @@ def _payload(mode: str) -> list[str]:
     return {DISTANCE: [], ORIGIN: [ORIGIN], PATH: [PATH]}[mode]
 
 
-def _expand(frontier: DataFrame, graph: DataFrame, mode: str, hops: int, seen: Sequence[DataFrame]) -> DataFrame:
+def _bucketed_visited(vertices: DataFrame, path: str, buckets: int) -> tuple[DataFrame, str]:
+    """Store visited vertices as a table bucketed on ``vertex`` and return it with its name.
+
+    Offers are aggregated into the same number of hash partitions, so the
+    anti-join against this table reads it in place instead of shuffling it.
+    """
+    spark = vertices.sparkSession
+    name = f"follownet_visited_{uuid.uuid4().hex[:16]}"
+    (
+        vertices.select("vertex")
+        .repartition(buckets, "vertex")
+        .write.bucketBy(buckets, "vertex")
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return spark.table(name), name
+
+
+def _expand(
+    frontier: DataFrame, graph: DataFrame, mode: str, hops: int, base: DataFrame, recent: Sequence[DataFrame]
+) -> DataFrame:
     """The vertices first reached 1..``hops`` hops beyond ``frontier``, one row each.
 
-    Every hop drops vertices already stored as visited.  A vertex reached at
+    Every hop drops vertices already visited: first those in the bucketed
+    ``base`` table, then those of the ``recent`` batches.  A vertex reached at
     several hops keeps its smallest distance; its predecessors at that hop
     all lie exactly one level closer, so origins and paths stay exact.
     """
-    visited = reduce(DataFrame.unionByName, [piece.select("vertex") for piece in seen])
+    latest = reduce(DataFrame.unionByName, [piece.select("vertex") for piece in recent]) if recent else None
     current = frontier
     reached = []
     for _ in range(hops):
-        current = _offers(current, graph, mode).join(visited, "vertex", "left_anti")
+        current = _offers(current, graph, mode).join(base, "vertex", "left_anti")
+        if latest is not None:
+            current = current.join(latest, "vertex", "left_anti")
         reached.append(current)
     if hops == 1:
         return reached[0]
@@ -156,28 +182,38 @@ def frontier_search(
         first, frontier_size, _ = keep(seeds, 0)
         done, depth, frontier = [first], 0, first
     previous_size = frontier_size
-    visited, pending = done[0], list(done[1:])
+    tables: list[str] = []
+    base, name = _bucketed_visited(reduce(DataFrame.unionByName, [d.select("vertex") for d in done]), f"{run_folder}/visited=0", n)
+    tables.append(name)
+    recent: list[DataFrame] = []
+    recent_rows = 0
+    base_rows = base.count()
     try:
         while frontier_size > 0 and (max_rounds is None or depth < max_rounds):
             tail = depth > 0 and frontier_size <= SMALL_FRONTIER and frontier_size <= previous_size
             hops = TAIL_HOPS if tail else 1
             if max_rounds is not None:
                 hops = min(hops, max_rounds - depth)
-            batch = _expand(frontier, graph, mode, hops, [visited, *pending])
+            batch = _expand(frontier, graph, mode, hops, base, recent)
             batch, rows, deepest = keep(batch, depth + hops)
             depth += hops
             if rows == 0:
                 break
             done.append(batch)
-            pending.append(batch)
+            recent.append(batch)
+            recent_rows += rows
             previous_size, frontier_size = frontier_size, deepest
             frontier = batch if hops == 1 else batch.where(F.col(DISTANCE) == F.lit(depth))
-            if len(pending) >= COMPACT_EVERY:
-                merged = reduce(DataFrame.unionByName, [visited.select("vertex"), *[p.select("vertex") for p in pending]])
-                visited, _ = write_and_reload(merged.repartition(n, "vertex"), f"{run_folder}/visited={depth:05d}")
-                pending = []
+            if len(recent) >= COMPACT_EVERY or recent_rows > COMPACT_SHARE * base_rows:
+                merged = reduce(DataFrame.unionByName, [base, *[p.select("vertex") for p in recent]])
+                base, name = _bucketed_visited(merged, f"{run_folder}/visited={depth:05d}", n)
+                tables.append(name)
+                base_rows += recent_rows
+                recent, recent_rows = [], 0
     finally:
         graph.unpersist()
+        for name in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
     return reduce(DataFrame.unionByName, done)
 
 
