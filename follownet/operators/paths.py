@@ -33,9 +33,9 @@ ORIGIN = "origin"
 PATH = "path"
 
 # Recent batches kept as a separate anti-join input before they are merged into the
-# bucketed visited table: at most this many, and at most a quarter of its rows.
+# bucketed visited table: at most this many, and at most as many rows as it holds.
 COMPACT_EVERY = 12
-COMPACT_SHARE = 0.25
+COMPACT_SHARE = 1.0
 
 
 def search_graph(edges: DataFrame) -> DataFrame:
