@@ -71,12 +71,14 @@ def compressed(names: np.ndarray, low: np.ndarray, high: np.ndarray, salt: int)
     return paired[~closes], low[~closes], high[~closes]
 
 
-def representatives(names: np.ndarray, window: int, passages: Passages) -> np.ndarray:
-    """For each window of words, the hash of the words around its smallest symbol.
+def representatives(names: np.ndarray, sizes: np.ndarray, window: int, passages: Passages) -> np.ndarray:
+    """For each window of words, the hash of the words around its most telling symbol.
 
-    Symbols of the last round are taken if one lies inside the window, else
-    those of the round before.  All copies of a window agree on it.
+    That is the one whose words have the most letters, since long words are
+    rare.  Symbols of the last round are taken if one lies inside the window,
+    else those of the round before.  All copies of a window agree on it.
     """
+    letters = np.concatenate([[0], np.cumsum(sizes)])
     starts = np.arange(len(names) - window + 1)
     low, high = np.arange(len(names)), np.arange(1, len(names) + 1)
     chosen_low, chosen_high = starts.copy(), starts + 1
@@ -86,7 +88,8 @@ def representatives(names: np.ndarray, window: int, passages: Passages) -> np.nd
             symbols, low, high = compressed(symbols, low, high, salt)
         begin, end = np.searchsorted(low, starts), np.searchsorted(high, starts + window, "right")
         best, at = np.full(len(starts), U(0xFFFFFFFFFFFFFFFF)), np.full(len(starts), -1)
-        order = mixed(symbols + U(1))
+        width = letters[np.clip(high, 0, len(names))] - letters[np.clip(low, 0, len(names))]
+        order = (U(0xFFFF) - np.minimum(width, 0xFFFF).astype(U)) << U(48) | mixed(symbols + U(1)) >> U(16)
         for k in range(window):
             inside = np.flatnonzero(begin + k < end)
             if not len(inside):
@@ -110,7 +113,9 @@ class Page:
         self.ends = np.cumsum(sizes + 1)  # position after the mark
         digest = xxhash.xxh3_64_intdigest
         names = np.zeros(int(self.ends[-1]) if len(sizes) else 0, U)
+        self.sizes = np.zeros(len(names), np.int64)
         for words, end in zip(self.words, self.ends.tolist()):
+            self.sizes[end - 1 - len(words) : end - 1] = np.fromiter(map(len, words), np.int64, len(words))
             names[end - 1 - len(words) : end - 1] = np.fromiter(map(digest, words), U, len(words))
         self.window = window
         owner = np.repeat(np.arange(len(sizes)), sizes + 1)
@@ -123,12 +128,13 @@ class Page:
     def symbols(self) -> np.ndarray:
         if not len(self.starts):
             return np.zeros(0, np.int64)
-        return representatives(self.names, self.window, Passages(self.names, ODD[0]))[self.starts].view(np.int64)
+        return representatives(self.names, self.sizes, self.window, Passages(self.names, ODD[0]))[self.starts].view(np.int64)
 
     def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Two independent hashes of the chosen windows."""
+        """A 64-bit name of each chosen window and an independent 32-bit check."""
         starts = self.starts[chosen]
-        return tuple(Passages(self.names, odd).hash(starts, starts + self.window).view(np.int64) for odd in ODD)
+        name, check = (Passages(self.names, odd).hash(starts, starts + self.window) for odd in ODD)
+        return name.view(np.int64), (check >> U(32)).astype(np.uint32).view(np.int32)
 
     def asked(self, keys: np.ndarray, owner: np.ndarray, **more: np.ndarray) -> pa.Table:
         """Each key once, with the first and last document that has it."""
@@ -201,7 +207,7 @@ def drop_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     same = Window.partitionBy("name")
     shared = asked.withColumns({"earliest": F.min("first").over(same), "latest": F.max("last").over(same)}).where("earliest < latest")
     candidates = by_page.cogroup(shared.select("page", "name").groupBy("page")).applyInArrow(
-        ask_windows, "name long, first long, last long, check long, page long"
+        ask_windows, "name long, first long, last long, check int, page long"
     )
     alike = Window.partitionBy("name", "check")
     repeats = candidates.withColumn("earliest", F.min("first").over(alike)).where("earliest < last")
