@@ -1,10 +1,11 @@
 """Streaming jobs over the follow log: clean events, activity windows, live follower state.
 
-Every job reads the log folder as a file stream and keeps exactly one
-stateful streaming step: redelivered events (copies sharing an event id)
-are dropped with ``dropDuplicatesWithinWatermark`` on a watermark over
-ingest time.  Each micro-batch is then handed to ``foreachBatch``, which
-writes that batch's results into folders named by the batch id:
+Every job reads the log as a file stream and hands each micro-batch to
+``foreachBatch``.  Redelivered events, which share their event id and ingest
+time, are dropped exactly: the ids seen are stored by ingest day, and a batch
+is compared with those of its own days.  Files may therefore arrive in any
+order and however late.  Each batch's results go into folders named by the
+batch id:
 
 * a restart replays at most the last unfinished batch, whose folder is
   overwritten with the same rows, so nothing is lost or counted twice;
@@ -15,9 +16,10 @@ writes that batch's results into folders named by the batch id:
   each version derived from the previous one, so replays are idempotent.
 
 Hour windows are UTC hours of event time.  An event counts in its window
-only if it was ingested before the window end plus one hour; because the
-log arrives in ingest order, a window is final once the stream has seen an
-ingest time at or past that deadline, and is then emitted once.
+only if it was ingested before the window end plus one hour.  Totals hold all
+such events, in whatever order the files arrive.  A window is also emitted
+once, when the stream has seen an ingest time at or past that deadline; this
+early result assumes that the log arrives in ingest order.
 
 All time arithmetic is done on epoch values, so results do not depend on
 the session time zone.
@@ -48,8 +50,6 @@ LOG_SCHEMA = T.StructType([
 FOLLOW = "follow"
 UNFOLLOW = "unfollow"
 
-# How long after its ingest time a redelivered copy may still arrive.
-REDELIVERY_WINDOW = "1 hour"
 HOUR = 3600
 ALLOWED_LATENESS = HOUR
 
@@ -62,11 +62,11 @@ EVENT_COLUMNS = ["event_id", "src", "dst", "action", "event_time", "ingest_time"
 def read_log_stream(
     spark: SparkSession, folder: str, pattern: str = "follow_log*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The follow-log files of ``folder`` (names matching ``pattern``) as a stream."""
-    reader = spark.readStream.schema(LOG_SCHEMA).option("pathGlobFilter", pattern)
+    """The follow log in ``folder`` as a stream: files, or folders of part files, whose names match ``pattern``."""
+    reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def normalised_action() -> Column:
@@ -83,11 +83,6 @@ def with_usability(events: DataFrame) -> DataFrame:
     )
 
 
-def without_redeliveries(stream: DataFrame) -> DataFrame:
-    """Drop later copies of an event id; state is kept for the redelivery window."""
-    return stream.withWatermark("ingest_time", REDELIVERY_WINDOW).dropDuplicatesWithinWatermark(["event_id"])
-
-
 def clean_events(events: DataFrame) -> DataFrame:
     """Usable events with the normalised action, in the log's columns."""
     return events.where("usable").select(
@@ -137,21 +132,44 @@ class BatchFolders:
         return rows.select(*schema.fieldNames())
 
 
-def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Run ``handler`` on every micro-batch available now, then stop."""
+SEEN_SCHEMA = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("ingest_day", T.IntegerType())])
+
+
+def new_events(spark: SparkSession, batch: DataFrame, tables: BatchFolders, batch_id: int) -> DataFrame:
+    """The events of a batch that no earlier batch had, one row per event id; records their ids."""
+    day = F.coalesce(F.floor(F.unix_seconds("ingest_time") / 86400).cast("int"), F.lit(-1))
+    dated = batch.withColumn("ingest_day", day)
+    days = [r["ingest_day"] for r in dated.select("ingest_day").distinct().collect()]
+    seen = tables.read(spark, "seen", SEEN_SCHEMA, before=batch_id).where(F.col("ingest_day").isin(days))
+    fresh = dated.join(seen, ["event_id", "ingest_day"], "left_anti").dropDuplicates(["event_id"]).persist()
+    fresh.select("event_id", "ingest_day").write.mode("overwrite").partitionBy("ingest_day").parquet(
+        f"{tables.path('seen')}/batch={batch_id}"
+    )
+    return fresh
+
+
+def run_stream(
+    spark: SparkSession, log_folder: str, pattern: str, max_files: int | None, tables: BatchFolders, handler: Callable[[DataFrame, int], None]
+) -> None:
+    """Run ``handler`` on the new events of every micro-batch available now, then stop."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_events(spark, batch, tables, batch_id)
+        try:
+            handler(with_usability(fresh.select(*EVENT_COLUMNS)), batch_id)
+        finally:
+            fresh.unpersist()
+
     query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
+        read_log_stream(spark, log_folder, pattern, max_files)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", f"{tables.root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def _deduplicated(spark: SparkSession, log_folder: str, pattern: str, max_files: int | None) -> DataFrame:
-    return with_usability(without_redeliveries(read_log_stream(spark, log_folder, pattern, max_files)))
-
-
 # ------------------------------------------------------------------ clean-event ingest
 
 QUARANTINE_SCHEMA = T.StructType(LOG_SCHEMA.fields + [T.StructField("reason", T.StringType())])
@@ -164,15 +182,12 @@ def ingest_follow_log(spark: SparkSession, log_folder: str, out: str, pattern: s
     tables = BatchFolders(out)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            tables.write(clean_events(batch), "events", batch_id)
-            reason = F.when(F.col("event_time").isNull(), F.lit("missing_event_time")).otherwise(F.lit("unknown_action"))
-            tables.write(batch.where(~F.col("usable")).select(*EVENT_COLUMNS, reason.alias("reason")), "quarantine", batch_id)
-        finally:
-            batch.unpersist()
+        tables.write(clean_events(batch), "events", batch_id)
+        reason = F.when(F.col("event_time").isNull(), F.lit("missing_event_time")).otherwise(F.lit("unknown_action"))
+        unusable = batch.where(~F.coalesce("usable", F.lit(False)))
+        tables.write(unusable.select(*EVENT_COLUMNS, reason.alias("reason")), "quarantine", batch_id)
 
-    run_stream(_deduplicated(spark, log_folder, pattern, max_files_per_trigger), handle, f"{out}/_checkpoint")
+    run_stream(spark, log_folder, pattern, max_files_per_trigger, tables, handle)
     return tables.read(spark, "events", CLEAN_SCHEMA)
 
 
@@ -189,21 +204,27 @@ NET_SCHEMA = T.StructType([
 
 def net_follower_change(spark: SparkSession, log_folder: str, out: str, pattern: str = "follow_log*.parquet",
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per followed account: follows, unfollows and their difference over the whole log."""
+    """Per followed account: follows, unfollows and their difference over the whole log.
+
+    ``out/totals/v=k`` holds the totals after batch k-1; each version is made
+    from the one before, so a batch that is run again gives the same table.
+    """
     tables = BatchFolders(out)
+    root = f"{out}/totals"
+
+    def stored(upto: int | None = None) -> DataFrame:
+        versions = [v for v in storage.numbered_children(spark, root, "v=") if upto is None or v <= upto]
+        return spark.read.schema(NET_SCHEMA).parquet(f"{root}/v={versions[-1]}") if versions else spark.createDataFrame([], NET_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        deltas = clean_events(batch).groupBy("dst").agg(
-            F.count(F.when(F.col("action") == FOLLOW, 1)).alias("follows"),
-            F.count(F.when(F.col("action") == UNFOLLOW, 1)).alias("unfollows"),
+        changes = clean_events(batch).select(
+            "dst", (F.col("action") == FOLLOW).cast("bigint").alias("follows"), (F.col("action") == UNFOLLOW).cast("bigint").alias("unfollows")
         )
-        tables.write(deltas, "deltas", batch_id)
+        totals = stored(batch_id).unionByName(changes).groupBy("dst").agg(F.sum("follows").alias("follows"), F.sum("unfollows").alias("unfollows"))
+        totals.write.mode("overwrite").parquet(f"{root}/v={batch_id + 1}")
 
-    run_stream(_deduplicated(spark, log_folder, pattern, max_files_per_trigger), handle, f"{out}/_checkpoint")
-    totals = tables.read(spark, "deltas", NET_SCHEMA).groupBy("dst").agg(
-        F.sum("follows").cast("bigint").alias("follows"), F.sum("unfollows").cast("bigint").alias("unfollows")
-    )
-    return totals.select("dst", "follows", "unfollows", (F.col("follows") - F.col("unfollows")).alias("net"))
+    run_stream(spark, log_folder, pattern, max_files_per_trigger, tables, handle)
+    return stored().select("dst", "follows", "unfollows", (F.col("follows") - F.col("unfollows")).alias("net"))
 
 
 # ------------------------------------------------------------------ daily activity
@@ -225,7 +246,7 @@ def daily_active_accounts(spark: SparkSession, log_folder: str, out: str, patter
         finally:
             events.unpersist()
 
-    run_stream(_deduplicated(spark, log_folder, pattern, max_files_per_trigger), handle, f"{out}/_checkpoint")
+    run_stream(spark, log_folder, pattern, max_files_per_trigger, tables, handle)
     counts = tables.read(spark, "day_events", DAY_EVENTS_SCHEMA).groupBy("day").agg(
         F.sum("events").cast("bigint").alias("events")
     )
@@ -299,7 +320,7 @@ def hourly_activity(spark: SparkSession, log_folder: str, out: str, pattern: str
         finally:
             events.unpersist()
 
-    run_stream(_deduplicated(spark, log_folder, pattern, max_files_per_trigger), handle, f"{out}/_checkpoint")
+    run_stream(spark, log_folder, pattern, max_files_per_trigger, tables, handle)
     return _sum_windows(tables.read(spark, "deltas", WINDOW_SCHEMA))
 
 
@@ -425,7 +446,7 @@ def merge_follow_log(spark: SparkSession, edges: DataFrame, log_folder: str, out
         )
         tables.write(change, "count_changes", batch_id)
 
-    run_stream(_deduplicated(spark, log_folder, pattern, max_files_per_trigger), handle, f"{out}/_checkpoint")
+    run_stream(spark, log_folder, pattern, max_files_per_trigger, tables, handle)
     return current_state(spark, out)
 
 

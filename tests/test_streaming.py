@@ -5,11 +5,12 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from follownet.plans import stream_reports as q
 from follownet.sources.tables import raw_edges
 from follownet.streaming import follow_log as fl
-from tests.helpers import assert_same_as_sql
+from tests.helpers import assert_same_as_sql, bag, duck_rows
 
 CASES = [
     (q.follow_log_stream_ingest_job, q.FOLLOW_LOG_STREAM_INGEST_JOB_SQL),
@@ -30,9 +31,9 @@ def test_matches_sql(spark, request, which, query, sql):
     assert_same_as_sql(query(spark, folder), sql, folder)
 
 
-def split_log(spark, folder, target, parts):
-    """Copy the log into ``parts`` files in arrival order, as a log folder would receive it."""
-    log = spark.read.parquet(os.path.join(folder, "follow_log.parquet")).orderBy("ingest_time", "event_id")
+def split_log(spark, folder, target, parts, order=("ingest_time", "event_id")):
+    """Copy the log into ``parts`` files, in arrival order unless told otherwise."""
+    log = spark.read.parquet(os.path.join(folder, "follow_log.parquet")).orderBy(*order)
     rows = log.collect()
     size = len(rows) // parts + 1
     for i in range(parts):
@@ -85,3 +86,17 @@ def test_replaying_events_leaves_state_unchanged(spark, sf_small, scratch):
     state = fl.apply_events(fl.initial_state(edges), fl.latest_per_pair(events))
     again = fl.apply_events(state, fl.latest_per_pair(events))
     assert sorted(state.collect()) == sorted(again.collect())
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_order_and_layout_of_files_do_not_matter(spark, sf_small, scratch, monkeypatch, query, sql):
+    """The log as a folder of part files that each span the whole period, read one file at a time."""
+    parts = split_log(spark, sf_small, os.path.join(scratch, "parts"), 4, order=(F.xxhash64("event_id", "src"), "ingest_time"))
+    folder = os.path.join(scratch, "tables")
+    stage(parts, os.path.join(folder, "follow_log.parquet"), 4)
+    os.symlink(os.path.join(sf_small, "follow_edges.parquet"), os.path.join(folder, "follow_edges.parquet"))
+    read = fl.read_log_stream
+    monkeypatch.setattr(fl, "read_log_stream", lambda spark, folder, pattern, _: read(spark, folder, pattern, 1))
+    result = query(spark, folder)
+    names, expected = duck_rows(sql, sf_small)
+    assert result.columns == names and bag(map(tuple, result.collect())) == bag(expected)
