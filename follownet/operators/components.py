@@ -143,8 +143,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             roots = colours.where(F.col("vertex") == F.col("colour")).select(
                 "vertex", F.lit(0).cast("bigint").alias(paths.DISTANCE)
             )
-            store = paths.level_folder_store(f"{folder}/phase={phase}/marked")
-            marked = paths.frontier_search(same, roots, paths.DISTANCE, store=store).select("vertex")
+            marked = paths.frontier_search(same, roots, paths.DISTANCE, folder=f"{folder}/phase={phase}/marked").select("vertex")
             found, _ = write_and_reload(
                 colours.join(marked, "vertex", "left_semi").select("vertex", F.col("colour").alias("component")),
                 f"{folder}/phase={phase}/found",

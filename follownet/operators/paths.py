@@ -24,7 +24,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from follownet import storage
 from follownet.operators.edges import vertices as edge_vertices
 from follownet.session import new_run_folder, partition_count, write_and_reload
 
@@ -69,33 +71,42 @@ def _offers(level: DataFrame, graph: DataFrame, mode: str) -> DataFrame:
     )
 
 
-# A stored batch of levels: (re-read frame, rows, rows at its deepest level).
-LevelStore = Callable[[DataFrame, int], tuple[DataFrame, int, int]]
-
-# Frontiers at most this large that stopped growing are expanded several hops per job.
-SMALL_FRONTIER = 50_000
+# Hops expanded by one job once the frontier no longer grows.
 TAIL_HOPS = 3
 
 
-def level_folder_store(folder: str) -> LevelStore:
-    """Store the batch whose deepest level is ``level`` as Parquet under ``folder/level=...``.
+class LevelFolders:
+    """Search levels stored as ``folder/batch=b/level=d``: one folder for each distance d.
 
-    One job writes the rows; their count and the count at the deepest level
-    are observed on that same job.
+    A batch holds the levels that one job found and is named by the deepest.
+    Batches already complete in ``folder`` are picked up.
     """
 
-    def store(df: DataFrame, level: int) -> tuple[DataFrame, int, int]:
-        path = f"{folder.rstrip('/')}/level={level:05d}"
+    def __init__(self, folder: str, seeds: DataFrame):
+        self.spark, self.folder = seeds.sparkSession, folder.rstrip("/")
+        self.columns = seeds.columns
+        self.schema = T.StructType([*seeds.schema.fields, T.StructField("level", T.LongType())])
+        self.batches = storage.numbered_children(self.spark, self.folder, "batch=")
+
+    def read(self, batches: Sequence[int]) -> DataFrame:
+        """Several batches in one scan."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*[f"{self.folder}/batch={b:05d}" for b in batches]).select(self.columns)
+
+    def write(self, df: DataFrame, level: int) -> tuple[DataFrame, int, int]:
+        """Store the batch whose deepest level is ``level``; returns it with its rows in all and at that level.
+
+        Both counts are observed on the job that writes the rows.
+        """
         observation = Observation()
         df.observe(
             observation,
             F.count(F.lit(1)).alias("rows"),
             F.count(F.when(F.col(DISTANCE) == F.lit(level), 1)).alias("deepest"),
-        ).write.mode("overwrite").parquet(path)
+        ).withColumn("level", F.col(DISTANCE)).write.mode("overwrite").partitionBy("level").parquet(f"{self.folder}/batch={level:05d}")
         metrics = observation.get
-        return df.sparkSession.read.parquet(path), int(metrics.get("rows") or 0), int(metrics.get("deepest") or 0)
-
-    return store
+        self.batches.append(level)
+        return self.read([level]), int(metrics.get("rows") or 0), int(metrics.get("deepest") or 0)
 
 
 def _payload(mode: str) -> list[str]:
@@ -154,52 +165,49 @@ def frontier_search(
     seeds: DataFrame,
     mode: str = DISTANCE,
     max_rounds: int | None = None,
-    store: LevelStore | None = None,
-    levels: Sequence[DataFrame] | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """Breadth-first levels from ``seeds`` (vertex, distance=0[, origin | path]).
 
     Returns every reached vertex once with its level's columns; ``max_rounds``
-    bounds the depth.  ``store`` writes each batch of levels and re-reads it
-    (default: a fresh folder under the shared checkpoint folder); ``levels``
-    resumes from batches already stored, in order.
+    bounds the depth.  Levels are stored in ``folder`` (default: a fresh one
+    under the shared checkpoint folder); a search resumes from the complete
+    batches it finds there.
 
-    While the frontier grows, each job expands one hop.  Once it is small
-    and no longer growing (the thin tail of long chains), a job expands
-    several hops, so deep graphs need few jobs.
+    While the frontier grows, each job expands one hop; in the thin tail of
+    long chains, where it does not, a job expands several.
     """
     spark = edges.sparkSession
     run_folder = new_run_folder(spark, "search")
-    keep = store or level_folder_store(run_folder)
+    levels = LevelFolders(folder or f"{run_folder}/levels", seeds)
     graph = search_graph(edges)
     n = partition_count(spark)
-    if levels:
-        done = list(levels)
-        depth = int(done[-1].agg(F.max(DISTANCE)).first()[0] or 0)
-        frontier = done[-1].where(F.col(DISTANCE) == F.lit(depth))
+    if levels.batches:
+        stored = levels.read(levels.batches)
+        depth = int(stored.agg(F.max(DISTANCE)).first()[0] or 0)
+        frontier = stored.where(F.col(DISTANCE) == F.lit(depth))
         frontier_size = frontier.count()
     else:
-        first, frontier_size, _ = keep(seeds, 0)
-        done, depth, frontier = [first], 0, first
+        stored, frontier_size, _ = levels.write(seeds, 0)
+        depth, frontier = 0, stored
     previous_size = frontier_size
     tables: list[str] = []
-    base, name = _bucketed_visited(reduce(DataFrame.unionByName, [d.select("vertex") for d in done]), f"{run_folder}/visited=0", n)
+    base, name = _bucketed_visited(stored.select("vertex"), f"{run_folder}/visited=0", n)
     tables.append(name)
     recent: list[DataFrame] = []
     recent_rows = 0
     base_rows = base.count()
     try:
         while frontier_size > 0 and (max_rounds is None or depth < max_rounds):
-            tail = depth > 0 and frontier_size <= SMALL_FRONTIER and frontier_size <= previous_size
+            tail = depth > 0 and frontier_size <= previous_size
             hops = TAIL_HOPS if tail else 1
             if max_rounds is not None:
                 hops = min(hops, max_rounds - depth)
             batch = _expand(frontier, graph, mode, hops, base, recent)
-            batch, rows, deepest = keep(batch, depth + hops)
+            batch, rows, deepest = levels.write(batch, depth + hops)
             depth += hops
             if rows == 0:
                 break
-            done.append(batch)
             recent.append(batch)
             recent_rows += rows
             previous_size, frontier_size = frontier_size, deepest
@@ -214,7 +222,7 @@ def frontier_search(
         graph.unpersist()
         for name in tables:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
-    return reduce(DataFrame.unionByName, done)
+    return levels.read(levels.batches)
 
 
 def _seed_frame(edges: DataFrame, sources: Sequence[int], mode: str) -> DataFrame:

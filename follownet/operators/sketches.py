@@ -38,10 +38,10 @@ def follower_count_quantiles(
     )
 
 
-def distinct_vertex_estimate(edges: DataFrame, rsd: float = 0.002) -> DataFrame:
-    """One row: HyperLogLog++ estimate of the distinct ids on either end of an edge."""
+def distinct_vertex_estimate(edges: DataFrame, log_registers: int = 14) -> DataFrame:
+    """One row: HyperLogLog estimate of the distinct ids on either end of an edge; 2^14 registers err by about 1%."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex"))
-    return ends.agg(F.approx_count_distinct("vertex", rsd).cast("double").alias("vertices"))
+    return ends.agg(F.hll_sketch_estimate(F.hll_sketch_agg("vertex", log_registers)).cast("double").alias("vertices"))
 
 
 def distinct_followers(edges: DataFrame) -> DataFrame:

@@ -135,7 +135,7 @@ def run_follower_kmeans(
     counts_path = f"{out}/counts"
     if not storage.is_complete(spark, counts_path):
         counts = edge_ops.follower_counts(edge_files.edges_from_lines(lines))
-        sinks.write_delimited(counts, counts_path)
+        sinks.write_delimited(counts, counts_path, mode="overwrite")
     counts = sinks.read_delimited(spark, counts_path, schema=COUNT_SCHEMA)
     span = edge_ops.follower_count_range(counts).first()
     if not storage.is_complete(spark, f"{out}/range"):
@@ -158,8 +158,9 @@ def run_follower_kmeans(
         sinks.write_single_csv(
             spark.createDataFrame([(c, 0) for c in current.centroids], "centroid long, unused long"),
             f"{out}/centroids/round={current.iteration}",
+            mode="overwrite",
         )
-        sinks.write_single_csv(spark.createDataFrame(rows, ROUND_SCHEMA), f"{out}/rounds/round={current.iteration}")
+        sinks.write_single_csv(spark.createDataFrame(rows, ROUND_SCHEMA), f"{out}/rounds/round={current.iteration}", mode="overwrite")
 
     histogram = edge_ops.follower_count_histogram(counts)
     result = clustering.kmeans(histogram, seeds, max_iter, resume=resume, on_round=save)
@@ -205,22 +206,17 @@ def two_hop_closure_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_adjacency_shortest_paths(lines: DataFrame, out: str, source: int = 1) -> DataFrame:
     """Edge lines → adjacency text files → round-by-round paths from ``source``.
 
-    Each round's newly reached vertices go to ``out/rounds/level=r``; a rerun
-    resumes from the last complete round and gives the same result.
+    The vertices at each distance d go to a folder ``level=d`` under
+    ``out/rounds``; a rerun resumes from the last complete round and gives the
+    same result.
     """
     spark = lines.sparkSession
     adjacency_path = f"{out}/adjacency"
     if not storage.is_complete(spark, adjacency_path):
-        sinks.write_adjacency(edge_ops.adjacency_lists(edge_files.edges_from_lines(lines)), f"{adjacency_path}")
+        sinks.write_adjacency(edge_ops.adjacency_lists(edge_files.edges_from_lines(lines)), adjacency_path, mode="overwrite")
     edges = adjacency.read_adjacency_files(spark, adjacency_path)
-    rounds = f"{out}/rounds"
-    done = storage.numbered_children(spark, rounds, "level=")
-    levels = [spark.read.parquet(f"{rounds}/level={lvl:05d}") for lvl in done]
-    if levels and levels[-1].isEmpty():
-        levels = levels[:-1]
-    store = paths.level_folder_store(rounds)
     seeds = paths._seed_frame(edges, [source], paths.PATH)
-    reached = paths.frontier_search(edges, seeds, paths.PATH, store=store, levels=levels or None)
+    reached = paths.frontier_search(edges, seeds, paths.PATH, folder=f"{out}/rounds")
     reached = paths.external_path()(reached, source)
     return paths.all_vertices(edges, [source]).join(reached, "vertex", "left").select("vertex", "distance", "path")
 
@@ -259,16 +255,21 @@ def run_pagerank_job(edges: DataFrame, out: str, iterations: int = 10, max_id: i
     """
     spark = edges.sparkSession
     final, trace = ranking.pagerank_rounds(edges, iterations, f"{out}/rounds")
-    for iteration, total in trace:
-        spark.createDataFrame([(iteration, total)], "iteration int, total_rank double").write.mode(
-            "overwrite"
-        ).json(f"{out}/trace/round={iteration}")
+    totals = dict(trace)
+    for iteration in storage.numbered_children(spark, f"{out}/rounds", "round="):
+        path = f"{out}/trace/round={iteration}"
+        if iteration > iterations or storage.is_complete(spark, path):
+            continue
+        if iteration not in totals:  # an earlier run ended between this round and its trace
+            totals[iteration] = spark.read.parquet(f"{out}/rounds/round={iteration}").agg(F.sum("rank")).first()[0]
+        rows = [(iteration, float(totals[iteration]))]
+        spark.createDataFrame(rows, "iteration int, total_rank double").write.mode("overwrite").json(path)
     ranks = final.select("vertex", "rank")
     ranks.write.mode("overwrite").parquet(f"{out}/ranks")
     stored = spark.read.parquet(f"{out}/ranks")
     capped_path = f"{out}/ranks_upto_{max_id}"
-    if not storage.exists(spark, capped_path):
-        sinks.write_single_csv(edge_ops.filter_max_id(stored, ["vertex"], max_id), capped_path)
+    if not storage.is_complete(spark, capped_path):
+        sinks.write_single_csv(edge_ops.filter_max_id(stored, ["vertex"], max_id), capped_path, mode="overwrite")
     return stored
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+import shutil
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from follownet import storage
 from follownet.plans import jobs
+from follownet.sources import edge_files
 from follownet.sources.tables import load_centroids, load_edges, read_table
 from tests.helpers import assert_same_as_sql
 
@@ -70,10 +74,40 @@ def test_pagerank_job_outputs(spark, sf_small, scratch):
 
 
 def test_path_job_resumes_from_rounds(spark, sf_small, scratch):
+    """Stopped after any round, and once while it wrote the next one, the job ends with the same result."""
     lines = read_table(spark, sf_small, "edge_lines")
+    edges = edge_files.edges_from_lines(lines)
+    source = edges.groupBy("src").count().orderBy(F.desc("count"), "src").first()["src"]
     out = os.path.join(scratch, "paths")
-    first = sorted(jobs.run_adjacency_shortest_paths(lines, out).collect())
-    levels = storage.numbered_children(spark, f"{out}/rounds", "level=")
-    assert levels[0] == 0 and levels == sorted(set(levels))
-    again = sorted(jobs.run_adjacency_shortest_paths(lines, out).collect())
-    assert first == again
+    first = sorted(jobs.run_adjacency_shortest_paths(lines, out, source).collect(), key=lambda r: r.vertex)
+    batches = storage.numbered_children(spark, f"{out}/rounds", "batch=")
+    levels = {int(p.parent.name[6:]) for p in Path(f"{out}/rounds").glob("batch=*/level=*/*.parquet")}
+    assert levels == {r.distance for r in first if r.distance is not None} and len(levels) > 3
+    for stop in batches[1:-1:2]:
+        partial = os.path.join(scratch, f"stopped-{stop}")
+        shutil.copytree(out, partial)
+        for batch in batches:
+            if batch > stop:
+                os.rename(f"{partial}/rounds/batch={batch:05d}", f"{partial}/later-{batch}")
+        os.makedirs(f"{partial}/rounds/batch={batches[batches.index(stop) + 1]:05d}/level=99")
+        again = jobs.run_adjacency_shortest_paths(lines, partial, source).collect()
+        assert sorted(again, key=lambda r: r.vertex) == first
+
+
+def test_stopped_between_two_writes(spark, sf_small, scratch):
+    """A missing completion marker stands for a write that was cut off."""
+    lines, edges = read_table(spark, sf_small, "edge_lines"), load_edges(spark, sf_small)
+    out = os.path.join(scratch, "kmeans")
+    full = jobs.run_follower_kmeans(lines, load_centroids(spark, sf_small), out)
+    for name in ("rounds/round=2", "counts"):
+        os.rename(f"{out}/{name}/_SUCCESS", f"{out}/{name.replace('/', '-')}-marker")
+        again = jobs.run_follower_kmeans(lines, load_centroids(spark, sf_small), out)
+        assert sorted(again.centroids.collect()) == sorted(full.centroids.collect())
+
+    out = os.path.join(scratch, "rank")
+    jobs.run_pagerank_job(edges, out, iterations=3)
+    for name in ("trace/round=2", "trace/round=3", "ranks_upto_100"):
+        os.rename(f"{out}/{name}/_SUCCESS", f"{out}/{name.replace('/', '-')}-marker")
+    jobs.run_pagerank_job(edges, out, iterations=5)
+    trace = sorted(jobs.pagerank_trace(spark, out).collect())
+    assert [r.iteration for r in trace] == [1, 2, 3, 4, 5] and all(abs(r.total_rank - 1) < 1e-9 for r in trace)
