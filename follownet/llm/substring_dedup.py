@@ -7,10 +7,11 @@ symbol it is known which words decided it; if these lie inside a window of the
 text, every copy of the window has the symbol too.  Each window is represented
 by one such symbol, and neighbouring windows mostly share it.
 
-Documents are held in pages.  A page asks for the symbols it has, once each,
-and learns which of them other documents share.  Only windows around shared
-symbols are then asked for themselves, which verifies the repeat and names the
-first document that has it.  A passage found everywhere costs one row per page.
+Documents are held in pages.  A page sends the symbols it has, once each, and
+learns which of them other pages share.  Of the windows around those symbols it
+sends a hash with the first document that has it, which verifies the repeat,
+and learns which an earlier document of another page has.  Repeats inside a
+page need no messages.  A passage found everywhere costs one row per page.
 """
 
 from __future__ import annotations
@@ -71,14 +72,12 @@ def compressed(names: np.ndarray, low: np.ndarray, high: np.ndarray, salt: int)
     return paired[~closes], low[~closes], high[~closes]
 
 
-def representatives(names: np.ndarray, sizes: np.ndarray, window: int, passages: Passages) -> np.ndarray:
-    """For each window of words, the hash of the words around its most telling symbol.
+def representatives(names: np.ndarray, window: int, passages: Passages) -> np.ndarray:
+    """For each window of words, the hash of the words around its smallest symbol.
 
-    That is the one whose words have the most letters, since long words are
-    rare.  Symbols of the last round are taken if one lies inside the window,
+    Symbols of the last round are taken if one lies inside the window,
     else those of the round before.  All copies of a window agree on it.
     """
-    letters = np.concatenate([[0], np.cumsum(sizes)])
     starts = np.arange(len(names) - window + 1)
     low, high = np.arange(len(names)), np.arange(1, len(names) + 1)
     chosen_low, chosen_high = starts.copy(), starts + 1
@@ -88,8 +87,7 @@ def representatives(names: np.ndarray, sizes: np.ndarray, window: int, passages:
             symbols, low, high = compressed(symbols, low, high, salt)
         begin, end = np.searchsorted(low, starts), np.searchsorted(high, starts + window, "right")
         best, at = np.full(len(starts), U(0xFFFFFFFFFFFFFFFF)), np.full(len(starts), -1)
-        width = letters[np.clip(high, 0, len(names))] - letters[np.clip(low, 0, len(names))]
-        order = (U(0xFFFF) - np.minimum(width, 0xFFFF).astype(U)) << U(48) | mixed(symbols + U(1)) >> U(16)
+        order = mixed(symbols + U(1))
         for k in range(window):
             inside = np.flatnonzero(begin + k < end)
             if not len(inside):
@@ -113,9 +111,7 @@ class Page:
         self.ends = np.cumsum(sizes + 1)  # position after the mark
         digest = xxhash.xxh3_64_intdigest
         names = np.zeros(int(self.ends[-1]) if len(sizes) else 0, U)
-        self.sizes = np.zeros(len(names), np.int64)
         for words, end in zip(self.words, self.ends.tolist()):
-            self.sizes[end - 1 - len(words) : end - 1] = np.fromiter(map(len, words), np.int64, len(words))
             names[end - 1 - len(words) : end - 1] = np.fromiter(map(digest, words), U, len(words))
         self.window = window
         owner = np.repeat(np.arange(len(sizes)), sizes + 1)
@@ -124,11 +120,12 @@ class Page:
         self.starts = np.flatnonzero((left >= window) & known[owner])
         self.owner = owner[self.starts]
         self.names = names
+        self.owner_ids = np.array([i or 0 for i in self.ids], np.int64)[self.owner]
 
     def symbols(self) -> np.ndarray:
         if not len(self.starts):
             return np.zeros(0, np.int64)
-        return representatives(self.names, self.sizes, self.window, Passages(self.names, ODD[0]))[self.starts].view(np.int64)
+        return representatives(self.names, self.window, Passages(self.names, ODD[0]))[self.starts].view(np.int64)
 
     def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """A 64-bit name of each chosen window and an independent 32-bit check."""
@@ -136,18 +133,15 @@ class Page:
         name, check = (Passages(self.names, odd).hash(starts, starts + self.window) for odd in ODD)
         return name.view(np.int64), (check >> U(32)).astype(np.uint32).view(np.int32)
 
-    def asked(self, keys: np.ndarray, owner: np.ndarray, **more: np.ndarray) -> pa.Table:
-        """Each key once, with the first and last document that has it."""
-        ids = np.array([i or 0 for i in self.ids], np.int64)
-        order = np.argsort(keys, kind="stable")
-        first = np.flatnonzero(np.concatenate([[True], np.diff(keys[order]) != 0])[: len(keys)])
-        last = np.concatenate([first[1:], [len(keys)]])[: len(first)] - 1
-        columns = {"name": keys[order[first]], "first": ids[owner[order[first]]], "last": ids[owner[order[last]]]}
-        return pa.table(columns | {name: values[order[first]] for name, values in more.items()})
 
+def first_of_each(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first entry with each name, and for every entry which of these it belongs to."""
+    _, first, group = np.unique(names, return_index=True, return_inverse=True)
+    return first, group
 
-def answered(table: pa.Table, name: str = "name") -> np.ndarray:
-    return table.column(name).to_numpy()
+
+def found_in(names: np.ndarray, answer: pa.Table) -> np.ndarray:
+    return np.isin(names, answer.column("name").to_numpy()) if len(answer) else np.zeros(len(names), bool)
 
 
 def drop_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
@@ -167,30 +161,27 @@ def drop_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     paged = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(pages)).alias("__page"), *kept)
     schema = T.StructType([*documents.select(kept).schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
-    def ask_symbols(key: tuple, table: pa.Table) -> pa.Table:
-        page = Page(table, window)
-        symbols = page.symbols()
-        new = np.concatenate([[True], (np.diff(symbols) != 0) | (np.diff(page.owner) != 0)])[: len(symbols)]
-        found = page.asked(symbols[new], page.owner[new])
-        return found.append_column("page", pa.array(np.full(len(found), key[0].as_py())))
+    sent = pa.schema([("name", pa.int64()), ("check", pa.int32()), ("first", pa.int64()), ("page", pa.int64())])
 
-    def ask_windows(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
+    def send_symbols(key: tuple, table: pa.Table) -> pa.Table:
+        symbols = np.unique(Page(table, window).symbols())
+        return pa.table({"name": symbols, "page": np.full(len(symbols), key[0].as_py(), np.int64)})
+
+    def send_windows(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
         page = Page(table, window)
-        chosen = np.isin(page.symbols(), answered(shared)) if len(shared) else np.zeros(len(page.starts), bool)
+        chosen = found_in(page.symbols(), shared)
         name, check = page.windows(chosen)
-        found = page.asked(name, page.owner[chosen], check=check)
-        return found.append_column("page", pa.array(np.full(len(found), key[0].as_py())))
+        first, _ = first_of_each(name)  # documents are in order of their id
+        columns = name[first], check[first], page.owner_ids[chosen][first], np.full(len(first), key[0].as_py(), np.int64)
+        return pa.table(list(map(pa.array, columns)), schema=sent)
 
     def remove(_: tuple, table: pa.Table, repeats: pa.Table) -> pa.Table:
         page = Page(table, window)
         gone = np.zeros(len(page.names) + 1, np.int64)
-        if len(repeats) and len(page.starts):
-            order = np.argsort(answered(repeats))
-            names, checks, earliest = (answered(repeats, c)[order] for c in ("name", "check", "earliest"))
-            name, check = page.windows(np.ones(len(page.starts), bool))
-            at = np.minimum(np.searchsorted(names, name), len(names) - 1)
-            ids = np.array([i or 0 for i in page.ids], np.int64)
-            hit = (names[at] == name) & (checks[at] == check) & (earliest[at] < ids[page.owner])
+        if len(page.starts):
+            name, _ = page.windows(np.ones(len(page.starts), bool))
+            first, group = first_of_each(name)
+            hit = found_in(name, repeats) | (page.owner_ids[first][group] < page.owner_ids)
             np.add.at(gone, page.starts[hit], 1)
             np.add.at(gone, page.starts[hit] + window, -1)
         stays = np.cumsum(gone) == 0
@@ -203,15 +194,12 @@ def drop_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
         return pa.table(columns | {"n_words": pa.array([len(w) for w in page.words], pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
     by_page = paged.groupBy("__page")
-    asked = by_page.applyInArrow(ask_symbols, "name long, first long, last long, page long")
     same = Window.partitionBy("name")
-    shared = asked.withColumns({"earliest": F.min("first").over(same), "latest": F.max("last").over(same)}).where("earliest < latest")
-    candidates = by_page.cogroup(shared.select("page", "name").groupBy("page")).applyInArrow(
-        ask_windows, "name long, first long, last long, check int, page long"
-    )
-    alike = Window.partitionBy("name", "check")
-    repeats = candidates.withColumn("earliest", F.min("first").over(alike)).where("earliest < last")
-    return by_page.cogroup(repeats.select("page", "name", "check", "earliest").groupBy("page")).applyInArrow(remove, schema)
+    symbols = by_page.applyInArrow(send_symbols, "name long, page long")
+    shared = symbols.withColumns({"least": F.min("page").over(same), "most": F.max("page").over(same)}).where("least < most")
+    windows = by_page.cogroup(shared.select("page", "name").groupBy("page")).applyInArrow(send_windows, "name long, check int, first long, page long")
+    repeats = windows.withColumn("earliest", F.min("first").over(Window.partitionBy("name", "check"))).where("earliest < first")
+    return by_page.cogroup(repeats.select("page", "name").groupBy("page")).applyInArrow(remove, schema)
 
 
 def passage_report(documents: DataFrame) -> DataFrame:

@@ -110,7 +110,9 @@ def test_chunks_are_spliced_exactly():
         assert counter.count(text) == len(encoding.encode(text, allowed_special="all")), text
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("page_bytes", [2_000_000, 20_000])
+def test_repeated_passages(docs, monkeypatch, page_bytes):
+    monkeypatch.setattr(substring_dedup, "PAGE_BYTES", page_bytes)
     assert rows(substring_dedup.passage_report(docs)) == sorted(brute.repeated_words(pairs(docs)))
 
 
