@@ -120,6 +120,20 @@ def mutual_follows(edges: DataFrame) -> DataFrame:
     )
 
 
+def returned_follows(edges: DataFrame) -> DataFrame:
+    """Per followed vertex: distinct followers other than itself (``follows``) and those it follows too (``returned``).
+
+    Both directions of a pair meet in one aggregation, without a self-join.
+    """
+    low, high = F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")
+    pairs = edges.where("src <> dst").groupBy(low, high).agg(
+        F.bool_or(F.col("dst") > F.col("src")).alias("up"), F.bool_or(F.col("dst") < F.col("src")).alias("down")
+    )
+    both = (F.col("up") & F.col("down")).alias("both")
+    ends = pairs.select(both, F.explode(F.array(F.when(F.col("up"), F.col("high")), F.when(F.col("down"), F.col("low")))).alias("vertex"))
+    return ends.where("vertex IS NOT NULL").groupBy("vertex").agg(F.count(F.lit(1)).alias("follows"), F.count_if("both").alias("returned"))
+
+
 def degree_table(edges: DataFrame) -> DataFrame:
     """Per account: followers, following, their distinct counts and mutual follows.
 
