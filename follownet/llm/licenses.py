@@ -72,25 +72,36 @@ class Templates:
         x = (values + self.offsets[k]) * self.factors[k]
         return x ^ (x >> U(32))
 
-    def find(self, values: np.ndarray) -> set[str]:
-        """The licenses of which a notice is contained in the shingles of a text."""
-        found: set[str] = set()
-        if not len(values):
+    def find(self, texts: list[np.ndarray]) -> list[set[str]]:
+        """For each text, given as its shingles, the licenses of which it contains a notice."""
+        found: list[set[str]] = [set() for _ in texts]
+        sizes = np.array([len(t) for t in texts], np.int64)
+        if not sizes.any():
             return found
-        for size, templates in self.classes.items():
-            starts = np.arange(0, len(values), size)
-            similar = np.zeros((len(templates), len(starts)), bool)
-            for k in range(BANDS):
-                halves = np.minimum.reduceat(self.band(values, k), starts)
-                windows = np.minimum(halves, np.concatenate([halves[1:], halves[-1:]]))
+        values, ends = np.concatenate(texts), np.cumsum(sizes)
+        halves = {}  # by length class: the text and the start of each half window
+        for size in self.classes:
+            count = -(-sizes // size)
+            owner = np.repeat(np.arange(len(texts)), count)
+            halves[size] = owner, (ends - sizes)[owner] + size * (np.arange(len(owner)) - (np.cumsum(count) - count)[owner])
+        similar = {size: np.zeros((len(templates), len(halves[size][0])), bool) for size, templates in self.classes.items()}
+        for k in range(BANDS):
+            band = self.band(values, k)
+            for size, templates in self.classes.items():
+                owner, starts = halves[size]
+                least = np.minimum.reduceat(band, starts)
+                least[:-1] = np.where(owner[:-1] == owner[1:], np.minimum(least[:-1], least[1:]), least[:-1])
                 for t, (_, _, smallest) in enumerate(templates):
-                    similar[t] |= windows == smallest[k]
-            for (name, own, _), hits in zip(templates, similar):
-                for w in [] if name in found else np.flatnonzero(hits):
-                    window = values[starts[w] : starts[w] + 2 * size]
-                    if np.isin(own, window).mean() >= self.containment:
-                        found.add(name)
-                        break
+                    similar[size][t] |= least == smallest[k]
+        for size, templates in self.classes.items():
+            owner, starts = halves[size]
+            for (name, own, _), hits in zip(templates, similar[size]):
+                for w in np.flatnonzero(hits).tolist():
+                    text = owner[w]
+                    if name not in found[text]:
+                        window = values[starts[w] : min(starts[w] + 2 * size, ends[text])]
+                        if np.isin(own, window).mean() >= self.containment:
+                            found[text].add(name)
         return found
 
 
@@ -108,8 +119,8 @@ def find_licenses(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, "text"):
-            found = [sorted(templates.value.find(shingles(words_of(t)))) for t in batch.column("text").to_pylist()]
-            yield with_array(batch, name, pa.array(found, pa.list_(pa.string())))
+            found = templates.value.find([shingles(words_of(t)) for t in batch.column("text").to_pylist()])
+            yield with_array(batch, name, pa.array(list(map(sorted, found)), pa.list_(pa.string())))
 
     return map_batches(documents, run, with_field(documents.schema, name, T.ArrayType(T.StringType())))
 
