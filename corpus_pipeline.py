@@ -14,8 +14,8 @@ from follownet.session import new_run_folder
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    model = quality.fit(docs, table(spark, sf_dir, "labels"))
+    """Documents that the quality classifier accepts.  The held-out labels stay unseen, so they can measure this very model."""
+    model = quality.fit(docs, table(spark, sf_dir, "labels"), ~quality.held_out())
     return quality.score(docs, model, "__score").where("__score >= 0.3").select(docs.columns)
 
 

@@ -96,20 +96,21 @@ def fit(documents: DataFrame, labels: DataFrame, usable: Column | None = None, m
 
     ``usable`` is a condition on ``doc_id`` that training rows must meet.  At
     most ``max_rows`` good and ``max_rows`` unlabelled documents are used,
-    picked by a hash of their id.  The class prior is the share of good ones
-    among all usable labels.  Returns None if there is no good example.
+    picked by a hash of their id; rows that share an id count as one.  The
+    class prior is the share of good ones among all usable labels.  Returns
+    None if there is no good example.
     """
     usable = F.lit(True) if usable is None else usable
-    trusted = labels.where(usable & F.col("quality").isNotNull() & F.col("doc_id").isNotNull())
+    trusted = labels.where(usable & F.col("quality").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "quality").distinct()
     prior = trusted.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
     if not prior:
         return None
-    pick = lambda ids: ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    pick = lambda ids: ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     chosen = pick(trusted.where("quality = 1").select("doc_id")).withColumn("good", F.lit(True)).unionByName(
         pick(documents.where(usable).select("doc_id")).withColumn("good", F.lit(False))
     )
     sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # 2 * max_rows ids at most
-    rows = add_features(sample).select("good", "features").toArrow()
+    rows = add_features(sample).groupBy("doc_id", "good").agg(F.min("features").alias("features")).select("good", "features").toArrow()
     features = np.array(rows.column("features").combine_chunks().flatten()).reshape(-1, 262)
     good = rows.column("good").to_numpy()
     if not good.any() or good.all():

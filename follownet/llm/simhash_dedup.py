@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from follownet.llm.batches import by_text_size, map_batches, ship_package
+from follownet.llm.batches import by_text_size, map_batches, ship_package, with_array
+from follownet.llm.line_dedup import text_print
 from follownet.llm.links import Forest
 from follownet.operators.components import weakly_connected_components
 from follownet.session import new_run_folder, write_and_reload
@@ -122,24 +123,18 @@ def link_shard(points: np.ndarray, home: np.ndarray, radius: int) -> np.ndarray:
     return forest.root
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every document.
-
-    ``component_id`` is the smallest id that can be reached over links, its
-    own included.  Null texts count as empty; texts without words share the
-    fingerprint 0 and are linked like others.  A row without an id still gets
-    a fingerprint and the component of equal ones; this is null only if no row
-    with its fingerprint has an id.
-    """
+def grouped(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
+    """``doc_id, text_print, fingerprint, component_id`` for every document, with the fingerprint as a signed integer."""
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, "text"):
             found = np.array([fingerprint(t, shingle) for t in batch.column("text").to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield with_array(batch.select(["doc_id", "text_print"]), "fingerprint", pa.array(found.view(np.int64)))
 
     spark = documents.sparkSession
     folder = new_run_folder(spark, "simhash")
-    printed = map_batches(documents.select(F.col("doc_id").cast("long"), "text"), prints, "doc_id long, fingerprint long")
+    texts = documents.select(F.col("doc_id").cast("long"), text_print(F.col("text")).alias("text_print"), "text")
+    printed = map_batches(texts, prints, "doc_id long, text_print long, fingerprint long")
     printed, _ = write_and_reload(printed, f"{folder}/fingerprints")
     distinct, count = write_and_reload(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), f"{folder}/distinct")
     sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).select("fingerprint").toArrow()
@@ -168,12 +163,37 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
     named, _ = write_and_reload(
         distinct.join(merged, "first", "left").select("fingerprint", F.coalesce("component", "first").alias("component_id")), f"{folder}/components"
     )
-    return printed.join(named, "fingerprint").select(
+    return printed.join(named, "fingerprint")
+
+
+def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` for every document.
+
+    ``component_id`` is the smallest id that can be reached over links, its
+    own included.  Null texts count as empty; texts without words share the
+    fingerprint 0 and are linked like others.  A row without an id still gets
+    a fingerprint and the component of equal ones; this is null only if no row
+    with its fingerprint has an id.
+    """
+    return grouped(documents, shingle, max_bits).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document of each group: the one with the smallest id.  Rows without an id stay."""
-    copies = near_duplicates(documents, shingle, max_bits).where("doc_id != component_id").select("doc_id")
-    return documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    """One document of each group: the one with the smallest id.
+
+    Of rows that share an id, at most one stays.  Rows without an id all stay.
+    """
+    found = grouped(documents, shingle, max_bits).where("doc_id is not null")
+    own = F.when(F.col("doc_id") == F.col("component_id"), F.col("text_print"))
+    # Documents that go, and those of which one row out of several stays; all others are left alone.
+    changed, _ = write_and_reload(
+        found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min(own).alias("kept")).where("rows > 1 or kept is null"),
+        f"{new_run_folder(documents.sparkSession, 'simhash')}/changed",
+    )
+    single = documents.join(changed, "doc_id", "left_anti").select(documents.columns)
+    repeated = changed.where("kept is not null").select(F.col("doc_id").alias("__id"), F.col("kept").alias("__kept"))
+    rows = documents.join(repeated, (F.col("doc_id") == F.col("__id")) & (text_print(F.col("text")) == F.col("__kept")))
+    row = F.first(F.struct(*[F.col(c) for c in documents.columns])).alias("row")
+    return single.unionByName(rows.groupBy("__id").agg(row).select("row.*"))

@@ -237,7 +237,31 @@ def test_repeated_ids_null_ids_and_clashing_columns(spark):
     assert contamination.drop_contaminated(docs, benchmark).count() == 5
     assert line_dedup.drop_shared_lines(docs).count() == 5
     kept = simhash_dedup.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and kept.count() == 5 - (int(brute.fingerprint(text) ^ brute.fingerprint(text + " end")).bit_count() <= 2)
+    assert kept.columns == docs.columns and kept.count() == 4 - (int(brute.fingerprint(text) ^ brute.fingerprint(text + " end")).bit_count() <= 2)
     removed = sorted((r.doc_id or 0, r.n_removed) for r in substring_dedup.drop_repeats(docs).collect())
     assert removed == [(0, 0), (0, 0), (1, 0), (1, 0), (2, 30)]
     assert byte_bpe.encode(docs, tokenizer("byte_bpe_multi_50k.tiktoken")).where("size(token_ids) > 0").count() == 4
+
+
+def test_one_row_of_a_repeated_id_stays(spark):
+    # Made-up rows: 2 copies 1, 3 is there three times with two texts, and 4 holds a copy of 1 and a text of its own.
+    copied, own, other = "a text that is copied whole", "something else for once", "nothing like it anywhere here"
+    table = spark.createDataFrame(
+        [(1, copied), (2, copied), (3, own), (3, own), (3, other), (4, copied), (4, "words that only this row has"), (None, copied), (None, copied)],
+        "doc_id long, text string",
+    )
+    kept = simhash_dedup.drop_near_duplicates(table)
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id or 0, r.doc_id == 4 and r.text) for r in kept.collect()) == [
+        (0, False), (0, False), (1, False), (3, False), (4, "words that only this row has")
+    ]
+
+
+def test_a_hot_id_does_not_crowd_the_examples(spark):
+    # Made-up rows: one good document is stored 3,000 times.
+    good, bad = "A well made sentence about rivers, hills and towns.", "xx 99 $$ xx 99 $$ click"
+    table = spark.createDataFrame([(1, good)] * 3000 + [(i, good if i % 2 else bad) for i in range(2, 40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)] * 3000 + [(i, i % 2) for i in range(2, 40)], "doc_id long, quality int")
+    model = quality.fit(table, labels)
+    scores = {r.text: r.score for r in quality.score(table, model).select("text", "score").distinct().collect()}
+    assert scores[good] > scores[bad]
