@@ -136,3 +136,19 @@ FOLLOW_STATE_MERGE_JOB_SQL = f"""
 WITH {FOLLOW_STATE_CTE}
 SELECT src, dst FROM state WHERE active
 """
+
+
+def stream_follow_backs(spark: SparkSession, folder: str) -> DataFrame:
+    """Follows that were returned, and how long that took."""
+    return fl.follow_backs(spark, folder, new_run_folder(spark, "follow-backs"))
+
+
+STREAM_FOLLOW_BACKS_SQL = f"""
+WITH {USABLE_EVENTS_CTE},
+f AS (SELECT src, dst, event_time, event_id FROM u WHERE action = 'follow' AND src <> dst
+      QUALIFY row_number() OVER (PARTITION BY src, dst ORDER BY event_time, event_id) = 1)
+SELECT a.src, a.dst, a.event_time AS followed_at, b.event_time AS returned_at,
+       (epoch_us(b.event_time) - epoch_us(a.event_time)) / 1e6 AS delay_seconds
+FROM f a JOIN f b ON a.src = b.dst AND a.dst = b.src
+WHERE a.event_time < b.event_time OR (a.event_time = b.event_time AND a.event_id < b.event_id)
+"""

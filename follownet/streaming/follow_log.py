@@ -362,6 +362,46 @@ def top_gainers(spark: SparkSession, out: str, n: int = 10) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ follows returned
+
+FIRST_SCHEMA = T.StructType([
+    T.StructField("src", T.LongType()), T.StructField("dst", T.LongType()),
+    T.StructField("event_time", T.TimestampType()), T.StructField("event_id", T.LongType()),
+])
+
+
+def follow_backs(spark: SparkSession, log_folder: str, out: str, pattern: str = "follow_log*.parquet",
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Pairs of accounts that followed each other: who was first, when the follow came back, and the delay.
+
+    Each batch stores its first follow of every pair.  Matches are made from
+    the earliest of these, so an event that arrives late corrects its match.
+    """
+    tables = BatchFolders(out)
+    event = F.struct("event_time", "event_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        follows = clean_events(batch).where((F.col("action") == FOLLOW) & (F.col("src") != F.col("dst")))
+        first = follows.groupBy("src", "dst").agg(F.min(event).alias("e"))
+        tables.write(first.select("src", "dst", "e.event_time", "e.event_id"), "first_follows", batch_id)
+
+    run_stream(spark, log_folder, pattern, max_files_per_trigger, tables, handle)
+    upwards = F.col("src") < F.col("dst")
+    pairs = (
+        tables.read(spark, "first_follows", FIRST_SCHEMA)
+        .groupBy(F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
+        .agg(F.min(F.when(upwards, event)).alias("up"), F.min(F.when(~upwards, event)).alias("down"))
+        .where("up is not null and down is not null")
+    )
+    up_first = F.col("up") < F.col("down")
+    return pairs.select(
+        F.when(up_first, F.col("low")).otherwise(F.col("high")).alias("src"),
+        F.when(up_first, F.col("high")).otherwise(F.col("low")).alias("dst"),
+        F.least("up.event_time", "down.event_time").alias("followed_at"),
+        F.greatest("up.event_time", "down.event_time").alias("returned_at"),
+    ).withColumn("delay_seconds", (F.unix_micros("returned_at") - F.unix_micros("followed_at")) / F.lit(1e6))
+
+
 # ------------------------------------------------------------------ follow state
 
 STATE_SCHEMA = T.StructType([

@@ -21,6 +21,7 @@ CASES = [
     (q.stream_top_gainers_hourly, q.STREAM_TOP_GAINERS_HOURLY_SQL),
     (q.stream_live_follower_counts, q.STREAM_LIVE_FOLLOWER_COUNTS_SQL),
     (q.follow_state_merge_job, q.FOLLOW_STATE_MERGE_JOB_SQL),
+    (q.stream_follow_backs, q.STREAM_FOLLOW_BACKS_SQL),
 ]
 
 
@@ -79,6 +80,15 @@ def test_restart_neither_loses_nor_repeats(spark, sf_small, scratch):
     assert all(totals[r.window_start] == (r.follows, r.unfollows) for r in final)
 
 
+def test_matches_survive_a_restart(spark, sf_small, scratch):
+    parts = split_log(spark, sf_small, os.path.join(scratch, "parts"), 4)
+    log_folder, out = os.path.join(scratch, "log"), os.path.join(scratch, "out")
+    stage(parts, log_folder, 2)
+    fl.follow_backs(spark, log_folder, out)
+    stage(parts, log_folder, 4)
+    assert_same_as_sql(fl.follow_backs(spark, log_folder, out), q.STREAM_FOLLOW_BACKS_SQL, sf_small)
+
+
 def test_replaying_events_leaves_state_unchanged(spark, sf_small, scratch):
     edges = raw_edges(spark, sf_small)
     log = spark.read.parquet(os.path.join(sf_small, "follow_log.parquet"))
