@@ -1,6 +1,7 @@
 """License notices inside documents.
 
-Texts are read in overlapping windows, each twice as long as the notices
+A license is found by its name, where a text says that something is under it,
+or by a passage of its full text.  For the passages, texts are read in overlapping windows, each twice as long as the notices
 looked for and moved on by half its length, so every notice lies whole in some
 window.  A window is compared with the notices by MinHash: each band is the
 smallest value of one hash function over the window's word shingles.  A window
@@ -12,6 +13,7 @@ the share of the notice's shingles that they contain decides.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import numpy as np
@@ -23,18 +25,9 @@ from pyspark.sql import types as T
 
 from follownet.llm.batches import by_text_size, map_batches, with_array, with_field
 from follownet.llm.contamination import words_of
+from follownet.llm.license_names import named_licenses
+from follownet.llm.license_texts import NOTICES
 
-#: Customary notices of common licenses, by license.
-NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "MIT": (
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ),
-    "GPL-3.0": ("licensed under the GNU General Public License, version 3",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
-    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted",),
-}
 SHINGLE = 5
 BANDS = 64
 U = np.uint64
@@ -111,16 +104,23 @@ def find_licenses(
     """Add the sorted names of the licenses whose notices a text contains.
 
     A notice is contained if ``containment`` of its five-word shingles stand
-    together in the text, in any letter case and punctuation.  Null and empty
-    texts have none.  All other columns are kept; one already called ``name``
+    together in the text, in any letter case and punctuation.  Licenses that
+    the text says something is under are added; one named without a version
+    counts only if no version of it is found.  Null and empty texts have none.  All other columns are kept; one already called ``name``
     is replaced.
     """
     templates = documents.sparkSession.sparkContext.broadcast(Templates(notices, containment))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, "text"):
-            found = templates.value.find([shingles(words_of(t)) for t in batch.column("text").to_pylist()])
-            yield with_array(batch, name, pa.array(list(map(sorted, found)), pa.list_(pa.string())))
+            texts, hashed, named = batch.column("text").to_pylist(), [], []
+            for text in texts:
+                words = words_of(text)
+                hashed.append(shingles(words))
+                named.append(named_licenses(text, words))
+            found = [a | b for a, b in zip(templates.value.find(hashed), named)]
+            exact = [sorted(x for x in f if not any(re.match(rf"{x}-\d", y) for y in f)) for f in found]
+            yield with_array(batch, name, pa.array(exact, pa.list_(pa.string())))
 
     return map_batches(documents, run, with_field(documents.schema, name, T.ArrayType(T.StringType())))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -193,6 +194,41 @@ def test_license_notices(spark):
     assert rows(licenses.license_report(docs)) == [(0, 0, ""), (1, 0, ""), (2, 1, "Apache-2.0"), (3, 0, ""), (4, 1, "MIT")]
 
 
+def test_customary_license_wordings(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by\n# the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    wordings = {
+        "This project is licensed under the MIT License - see the LICENSE file": "MIT",
+        "Distributed under the MIT License. See LICENSE.txt": "MIT",
+        "Released under the Apache License, Version 2.0": "Apache-2.0",
+        "SPDX-License-Identifier: MIT OR Apache-2.0": "Apache-2.0,MIT",
+        "# License\n\nMIT": "MIT",
+        gnu.format("General Public License", 3): "GPL-3.0",
+        gnu.format("General Public License", 2): "GPL-2.0",
+        gnu.format("Lesser General Public License", 2.1): "LGPL-2.1",
+        gnu.format("Affero General Public License", 3): "AGPL-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+        "Released under the ISC license": "ISC",
+        "Use of this source code is governed by terms; it is available under a BSD-style license": "BSD",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "Text is available under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "We studied under MIT professors and read the GNU General Public License": "",
+        "eine License mit Ausnahme": "",
+    }
+    docs = spark.createDataFrame(list(enumerate(wordings)), "doc_id long, text string")
+    assert [r.licenses for r in licenses.license_report(docs).orderBy("doc_id").collect()] == list(wordings.values())
+
+
+def test_full_license_texts():
+    folder = Path("/usr/share/common-licenses")
+    files = {"Apache-2.0": "Apache-2.0", "BSD": "BSD", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
+    found = {name: (folder / name).read_text() for name in files if (folder / name).exists()}
+    if not found:
+        pytest.skip("no license texts on this machine")
+    texts = [licenses.shingles(licenses.words_of(text)) for text in found.values()]
+    assert licenses.Templates(licenses.NOTICES, 0.8).find(texts) == [{files[name]} for name in found]
+
+
 def test_url_rules_and_reputation(spark):
     urls = [None, "", "no scheme", "http://A.Example.NET/en/1?x", "http://a.example.net/de/1", "https://example.net", "x://fr.org/fr/", "x://notnet/a", "http://shop.example.com/de/a#b"]
     urls += [f"http://bad.example.com/de/{i}" for i in range(60)] + ["http://bad.example.com/en/1"]
