@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from follownet.llm.batches import by_text_size, map_batches, ship_package, with_array
@@ -123,8 +123,13 @@ def link_shard(points: np.ndarray, home: np.ndarray, radius: int) -> np.ndarray:
     return forest.root
 
 
-def grouped(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
-    """``doc_id, text_print, fingerprint, component_id`` for every document, with the fingerprint as a signed integer."""
+def grouped(documents: DataFrame, shingle: int, max_bits: int, name: Column) -> DataFrame:
+    """``doc_id, text_print, fingerprint, component_id`` for every document, with the fingerprint as a signed integer.
+
+    ``name`` aggregates the rows of a fingerprint to the number that stands for
+    it in links; fingerprints with the same number count as linked, and those
+    with none link with nothing.  A component has its smallest number.
+    """
 
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_text_size(batches, "text"):
@@ -136,7 +141,7 @@ def grouped(documents: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), text_print(F.col("text")).alias("text_print"), "text")
     printed = map_batches(texts, prints, "doc_id long, text_print long, fingerprint long")
     printed, _ = write_and_reload(printed, f"{folder}/fingerprints")
-    distinct, count = write_and_reload(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), f"{folder}/distinct")
+    distinct, count = write_and_reload(printed.groupBy("fingerprint").agg(name.alias("first")), f"{folder}/distinct")
     sample = distinct.orderBy(F.xxhash64("fingerprint")).limit(SAMPLE).select("fingerprint").toArrow()
     tree, _ = plan_shards(sample.column(0).to_numpy().view(np.uint64), math.ceil(count / SHARD))
 
@@ -175,25 +180,29 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -
     a fingerprint and the component of equal ones; this is null only if no row
     with its fingerprint has an id.
     """
-    return grouped(documents, shingle, max_bits).select(
+    return grouped(documents, shingle, max_bits, F.min("doc_id")).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
 def drop_near_duplicates(documents: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document of each group: the one with the smallest id.
+    """One row of each group of near-duplicate texts: of those with the smallest id, any one.
 
-    Of rows that share an id, at most one stays.  Rows without an id all stay.
+    Only texts decide: rows that share an id but not a group all stay.  Rows
+    without an id all stay.
     """
-    found = grouped(documents, shingle, max_bits).where("doc_id is not null")
-    own = F.when(F.col("doc_id") == F.col("component_id"), F.col("text_print"))
-    # Documents that go, and those of which one row out of several stays; all others are left alone.
+    named = F.when(F.count("doc_id") > 0, F.first("fingerprint"))  # ids may be shared by texts that are not alike
+    found = grouped(documents, shingle, max_bits, named).where("doc_id is not null")
+    key = ["doc_id", "text_print"]
+    first = found.groupBy("component_id").agg(F.min(F.struct(*key)).alias("first")).select("first.*", F.lit(True).alias("kept"))
+    # Texts that go, and those of which one row out of several stays; all others are left alone.
     changed, _ = write_and_reload(
-        found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.min(own).alias("kept")).where("rows > 1 or kept is null"),
+        found.groupBy(*key).agg(F.count(F.lit(1)).alias("rows")).join(first, key, "left").where("rows > 1 or kept is null"),
         f"{new_run_folder(documents.sparkSession, 'simhash')}/changed",
     )
-    single = documents.join(changed, "doc_id", "left_anti").select(documents.columns)
-    repeated = changed.where("kept is not null").select(F.col("doc_id").alias("__id"), F.col("kept").alias("__kept"))
-    rows = documents.join(repeated, (F.col("doc_id") == F.col("__id")) & (text_print(F.col("text")) == F.col("__kept")))
+    changed = changed.select(F.col("doc_id").alias("__id"), F.col("text_print").alias("__print"), "kept")
+    same = (F.col("doc_id") == F.col("__id")) & (text_print(F.col("text")) == F.col("__print"))
+    single = documents.join(changed, same, "left_anti").select(documents.columns)
+    rows = documents.join(changed.where("kept").drop("kept"), same)
     row = F.first(F.struct(*[F.col(c) for c in documents.columns])).alias("row")
-    return single.unionByName(rows.groupBy("__id").agg(row).select("row.*"))
+    return single.unionByName(rows.groupBy("__id", "__print").agg(row).select("row.*"))

@@ -279,7 +279,7 @@ def test_repeated_ids_null_ids_and_clashing_columns(spark):
     assert byte_bpe.encode(docs, tokenizer("byte_bpe_multi_50k.tiktoken")).where("size(token_ids) > 0").count() == 4
 
 
-def test_one_row_of_a_repeated_id_stays(spark):
+def test_unlike_texts_that_share_an_id_stay(spark):
     # Made-up rows: 2 copies 1, 3 is there three times with two texts, and 4 holds a copy of 1 and a text of its own.
     copied, own, other = "a text that is copied whole", "something else for once", "nothing like it anywhere here"
     table = spark.createDataFrame(
@@ -288,11 +288,18 @@ def test_one_row_of_a_repeated_id_stays(spark):
     )
     kept = simhash_dedup.drop_near_duplicates(table)
     assert kept.columns == table.columns
-    assert sorted((r.doc_id or 0, r.doc_id == 4 and r.text) for r in kept.collect()) == [
-        (0, False), (0, False), (1, False), (3, False), (4, "words that only this row has")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, copied), (0, copied), (1, copied), (3, other), (3, own), (4, "words that only this row has")
     ]
 
 
+def test_a_shared_id_does_not_join_groups(spark):
+    # Made-up rows: every text is there twice, always under the same id and once under another one.
+    texts = [f"{a} {b} {c}" for a, b, c in zip("abcdefgh", "stuvwxyz", "ijklmnop")]
+    table = spark.createDataFrame([(7, t) for t in texts] + [(8 + i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash_dedup.drop_near_duplicates(table).collect())) == [(7, t) for t in texts]
+
+
 def test_a_hot_id_does_not_crowd_the_examples(spark):
     # Made-up rows: one good document is stored 3,000 times.
     good, bad = "A well made sentence about rivers, hills and towns.", "xx 99 $$ xx 99 $$ click"
