@@ -158,7 +158,8 @@ def drop_repeats(documents: DataFrame, window: int = 13) -> DataFrame:
     ship_package(spark)
     pages = max(1, math.ceil(estimated_bytes(documents) / PAGE_BYTES))
     kept = [c for c in documents.columns if c not in ("n_words", "n_removed")]
-    paged = documents.select(F.pmod(F.xxhash64("doc_id"), F.lit(pages)).alias("__page"), *kept)
+    # Rows that share an id, or have none, don't affect each other and can be in different pages.
+    paged = documents.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(pages)).alias("__page"), *kept)
     schema = T.StructType([*documents.select(kept).schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
 
     sent = pa.schema([("name", pa.int64()), ("check", pa.int32()), ("first", pa.int64()), ("page", pa.int64())])

@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from follownet.llm import (
@@ -117,6 +118,22 @@ def test_repeated_passages(docs, monkeypatch, page_bytes):
     assert rows(substring_dedup.passage_report(docs)) == sorted(brute.repeated_words(pairs(docs)))
 
 
+@pytest.mark.parametrize("hot", [None, 5])
+def test_rows_of_a_hot_id_are_spread_over_pages(spark, monkeypatch, hot):
+    monkeypatch.setattr(substring_dedup, "PAGE_BYTES", 100)
+    shared = " ".join(f"w{i}" for i in range(20))
+    table = spark.createDataFrame([(1, shared)] + [(hot, f"{shared} own {i}") for i in range(60)], "doc_id long, text string")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        found = substring_dedup.drop_repeats(table).select("doc_id", "n_removed", F.spark_partition_id().alias("task")).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert len({r.task for r in found if r.doc_id == hot}) > 1
+    assert sorted(r.n_removed for r in found) == ([0] * 61 if hot is None else [0] + [20] * 60)
+
+
 def test_fingerprint_groups(docs):
     assert rows(simhash_dedup.near_duplicates(docs)) == sorted(brute.fingerprint_groups(pairs(docs)))
 
