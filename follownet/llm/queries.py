@@ -10,9 +10,11 @@ from follownet.llm import (
     byte_bpe,
     contamination,
     embedding_dedup,
+    filter_audit,
     licenses,
     line_dedup,
     quality,
+    secret_scan,
     simhash_dedup,
     substring_dedup,
     token_counts,
@@ -76,3 +78,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Finds license notices in every document."""
     return licenses.license_report(table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds credentials in every document."""
+    return secret_scan.secret_report(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Shows what five document filters remove in every order in which they can be applied."""
+    return filter_audit.filter_report(table(spark, folder, "documents"), table(spark, folder, "labels"))
