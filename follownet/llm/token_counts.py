@@ -7,11 +7,15 @@ white space follows another character outside a special string: the split
 pattern never joins the two, looks only ahead, and so goes on alike from there
 in either chunk.  When an overlap holds no such boundary it is widened, at
 worst to the whole text.
+
+Runs of very many blanks are cut out first: the pattern would give up on them,
+and it is known to take each as one piece.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +30,8 @@ from follownet.llm.batches import by_text_size, map_batches, with_array, with_fi
 #: The split pattern of the byte-level pre-tokenizer.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WHITE = b" \t\n\r\x0b\x0c"
+#: Long runs of what the pattern takes for white space.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -49,6 +55,9 @@ def load_encoding(definition: str) -> tiktoken.Encoding:
     special = {t["content"]: t["id"] for t in spec.get("added_tokens", ())}
     if any(c.isspace() for s in special for c in s) or any(t.get("lstrip") or t.get("rstrip") or t.get("single_word") for t in spec.get("added_tokens", ())):
         raise ValueError("special tokens that hold or absorb white space are not supported")
+    merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("only vocabularies numbered in the order of their merges are supported")
     alphabet = byte_alphabet()
     ranks = {bytes(alphabet[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
@@ -79,6 +88,16 @@ class Counter:
         return np.cumsum(self.sizes[self.ids(text)])
 
     def count(self, text: str) -> int:
+        total = start = 0
+        for run in LONG_BLANKS.finditer(text):
+            end = run.end()
+            if end < len(text) and not text.startswith(tuple(self.encoding.special_tokens_set), end):
+                end -= 1  # the last blank goes with what follows
+            total += self.count_chunks(text[start : run.start()]) + len(self.encoding._encode_single_piece(text[run.start() : end]))
+            start = end
+        return total + self.count_chunks(text[start:])
+
+    def count_chunks(self, text: str) -> int:
         if len(text) <= self.chunk:
             return len(self.ids(text))
         # start: where the current chunk begins; skipped: its tokens that an earlier chunk has counted.

@@ -56,7 +56,7 @@ def vector_groups(vectors, threshold=0.95):
     ids = sorted(good)
     pairs = [
         (a, b) for k, a in enumerate(ids) for b in ids[k + 1 :]
-        if sum(x * y for x, y in zip(good[a], good[b])) / norm[a] / norm[b] >= threshold
+        if len(good[a]) == len(good[b]) and sum(x * y for x, y in zip(good[a], good[b])) / norm[a] / norm[b] >= threshold
     ]
     links = Counter(i for pair in pairs for i in pair)
     root = components([i for i, _ in vectors], pairs)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 import random
@@ -102,6 +103,24 @@ def test_token_counts_agree_with_the_library(docs):
     assert rows(token_counts.document_lengths(docs, path)) == sorted(expected)
 
 
+def test_long_blanks_are_counted():
+    path = tokenizer("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        counter = token_counts.Counter(token_counts.load_encoding(file.read()))
+    blank = " " * 2_000_000
+    for text in (blank, f"a{blank}b", f"{blank}<|endoftext|>", f"a{blank}", ".\n" + "\t\u3000" * 9000 + "'re" + blank[:30_000] + "é", "x\x1c" + blank[:20_000] + "\x1cy"):
+        assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids), text[:5]
+
+
+def test_vocabulary_out_of_merge_order_is_refused():
+    with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
+        spec = json.load(file)
+    spec["model"]["merges"][5], spec["model"]["merges"][900] = spec["model"]["merges"][900], spec["model"]["merges"][5]
+    with pytest.raises(ValueError):
+        token_counts.load_encoding(json.dumps(spec))
+
+
 def test_chunks_are_spliced_exactly():
     with open(tokenizer("byte_bpe_50k.json"), encoding="utf-8") as file:
         encoding = token_counts.load_encoding(file.read())
@@ -188,10 +207,20 @@ def test_embedding_groups(spark):
 
 def test_embedding_groups_in_many_tiles(spark, sf_small, monkeypatch):
     table = spark.read.parquet(f"{sf_small}/embeddings.parquet").select("vec_id", "embedding")
-    monkeypatch.setattr(embedding_dedup, "TILE", 40)
+    monkeypatch.setattr(embedding_dedup, "tile_rows", lambda *_: 40)
     assert rows(embedding_dedup.near_duplicates(table)) == sorted(brute.vector_groups([tuple(r) for r in table.collect()]))
 
 
+@pytest.mark.parametrize("side", [40, 8192])
+def test_embeddings_of_several_lengths(spark, monkeypatch, side):
+    monkeypatch.setattr(embedding_dedup, "tile_rows", lambda *_: side)
+    rng = random.Random(8)
+    bases = [[rng.gauss(0, 1) for _ in range(n)] for n in (2, 3, 7, 7, 7)]
+    vectors = [[x + rng.gauss(0, 0.1) for x in bases[i % 5]] for i in range(200)] + [[1.0], [2.0], [-1.0], bases[2]]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>").repartition(3)
+    assert rows(embedding_dedup.near_duplicates(table)) == sorted(brute.vector_groups(list(enumerate(vectors))))
+
+
 def test_quality_is_learned(spark, sf_medium):
     labels = spark.read.parquet(f"{sf_medium}/labels.parquet")
     scored = quality.score_documents(spark.read.parquet(f"{sf_medium}/documents.parquet"), labels)
