@@ -19,15 +19,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from follownet.llm.batches import map_batches, ship_package
 from follownet.llm.links import Forest
 from follownet.operators.components import weakly_connected_components
-from follownet.session import new_run_folder, write_and_reload
+from follownet.session import new_run_folder, partition_count, write_and_reload
 
-TILE = 8192  # vectors on one side of a tile
+TILE_BYTES = 64_000_000  # of one side of a tile, in double precision
+LEAST_TILE = 2048  # vectors on one side of a tile
 MAX_PIVOTS = 2048
 BLOCK = 1024
 SLACK = 1e-5  # more than the rounding of single-precision products
@@ -108,47 +110,69 @@ def cells(rows: np.ndarray, pivots: np.ndarray, threshold: float) -> tuple[np.nd
     return home, visits & (np.arange(len(pivots)) < home[:, None])
 
 
+def tile_rows(vectors: int, length: int, partitions: int) -> int:
+    """Vectors on one side of a tile: as many as fit, but few enough to give every partition a tile.
+
+    Each vector is sent to as many tiles as there are sides, so large tiles save shuffling.
+    """
+    return min(max(1, TILE_BYTES // (8 * length)), max(LEAST_TILE, math.ceil(vectors / math.sqrt(2 * partitions))))
+
+
+def pivots_by_length(sample: pa.Table, lengths: list[int]) -> dict[int, tuple[int, np.ndarray]]:
+    """For each vector length, the number of its first cell and its pivots; any direction serves where the sample has none."""
+    found, cell = {}, 0
+    sizes = np.array([len(v) for v in sample.column(0).to_pylist()], int)
+    for n in lengths:
+        rows = sample.column(0).filter(pa.array(sizes == n))
+        found[n] = cell, directions(rows) if len(rows) else np.eye(1, n)
+        cell += len(found[n][1])
+    return found
+
+
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.95) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row.
 
     Vectors without a direction (null, zero, or with null or non-finite
-    components), and those whose length is not the most common one, link with
-    nothing.  Repeated rows are vectors of their own.
+    components) link with nothing, and vectors link only with others of their
+    length.  Components may be of any numeric type.  Repeated rows are vectors
+    of their own.
     """
     spark = embeddings.sparkSession
     folder = new_run_folder(spark, "embeddings")
-    vector = F.col("embedding")
-    keyed = embeddings.select(
-        F.col("vec_id").cast("long"), vector, usable(vector).alias("usable"), F.xxhash64(vector).alias("key"), F.hash(vector).alias("check")
+    kind = "array<float>" if dict(embeddings.dtypes)["embedding"] == "array<float>" else "array<double>"
+    keyed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("embedding")).select(
+        "*", usable(F.col("embedding")).alias("usable"), F.xxhash64("embedding").alias("key"), F.hash("embedding").alias("check")
     )
-    common = keyed.where("usable").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    fits = F.col("usable") & (F.size("embedding") == (common.n if common else 0))
-    keyed = keyed.withColumn("usable", fits)
     groups = keyed.where("usable and vec_id is not null").groupBy("key", "check")
     vectors, count = write_and_reload(
         groups.agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies"), F.first("embedding").alias("embedding")), f"{folder}/vectors"
     )
     if not count:
         return keyed.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sample = vectors.orderBy("key", "check").limit(min(MAX_PIVOTS, math.ceil(count / TILE))).select("embedding").toArrow()
-    pivots = directions(sample.column(0))
+    lengths = sorted(r.n for r in vectors.select(F.size("embedding").alias("n")).distinct().collect())
+    tile = tile_rows(count, lengths[-1], partition_count(spark))
+    sample = vectors.orderBy("key", "check").limit(min(MAX_PIVOTS, math.ceil(count / tile))).select("embedding").toArrow()
+    pivots = pivots_by_length(sample, lengths)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            home, visits = cells(directions(batch.column("embedding")), pivots, threshold)
-            guests, guest_cells = np.nonzero(visits)
-            taken = batch.take(pa.array(np.concatenate([np.arange(len(home)), guests])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([home, guest_cells])), pa.array(np.arange(len(taken)) < len(home)), *taken.columns],
-                ["cell", "own", *taken.schema.names],
-            )
+        for mixed in batches:
+            sizes = pc.list_value_length(mixed.column("embedding"))
+            for n in pc.unique(sizes).to_pylist():
+                batch, (cell, own_pivots) = mixed.filter(pc.equal(sizes, n)), pivots[n]
+                home, visits = cells(directions(batch.column("embedding")), own_pivots, threshold)
+                guests, guest_cells = np.nonzero(visits)
+                taken = batch.take(pa.array(np.concatenate([np.arange(len(home)), guests])))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(cell + np.concatenate([home, guest_cells])), pa.array(np.arange(len(taken)) < len(home)), *taken.columns],
+                    ["cell", "own", *taken.schema.names],
+                )
 
     placed = map_batches(
-        vectors.select("first", "copies", "embedding"), place, "cell long, own boolean, first long, copies long, embedding array<float>"
+        vectors.select("first", "copies", "embedding"), place, f"cell long, own boolean, first long, copies long, embedding {kind}"
     )
-    parts = {(r.cell, r.own): math.ceil(r["count"] / TILE) for r in placed.groupBy("cell", "own").count().collect()}  # two rows a pivot at most
+    parts = {(r.cell, r.own): math.ceil(r["count"] / tile) for r in placed.groupBy("cell", "own").count().collect()}  # two rows a pivot at most
     sizes = spark.createDataFrame(
-        [(cell, parts.get((cell, True), 0), parts.get((cell, False), 0)) for cell in range(len(pivots))], "cell long, owns int, guests int"
+        [(cell, parts.get((cell, True), 0), parts.get((cell, False), 0)) for cell in range(sum(len(p) for _, p in pivots.values()))], "cell long, owns int, guests int"
     )
     part = F.pmod(F.xxhash64("first"), F.when(F.col("own"), F.col("owns")).otherwise(F.col("guests"))).cast("int")
     others = F.sequence(F.lit(0), F.col("owns") - 1)
