@@ -19,18 +19,8 @@ from pyspark.sql import functions as F
 
 from follownet.operators import paths
 from follownet.operators.edges import vertices as edge_vertices
-from follownet.session import new_run_folder, partition_count, write_and_reload
-
-
-def _prepared(edges: DataFrame) -> DataFrame:
-    n = partition_count(edges.sparkSession)
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select("src", "dst")
-        .repartition(n, "src")
-        .dropDuplicates(["src", "dst"])
-        .persist()
-    )
+from follownet.operators.links import StoredLinks, both_ways
+from follownet.session import new_run_folder, write_and_reload
 
 
 def min_label_propagation(edges: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
@@ -40,14 +30,14 @@ def min_label_propagation(edges: DataFrame, labels: DataFrame, folder: str) -> D
     vertex that reaches it (initially the vertex itself).
     """
     spark = edges.sparkSession
-    links = _prepared(edges)
+    links = StoredLinks(edges)
     current, _ = write_and_reload(labels.select("vertex", "label"), f"{folder}/round=0")
     step = 0
     try:
         while True:
             step += 1
             offers = (
-                links.join(current, links["src"] == current["vertex"])
+                links.follow(current)
                 .groupBy(F.col("dst").alias("vertex"))
                 .agg(F.min("label").alias("offer"))
             )
@@ -69,14 +59,14 @@ def min_label_propagation(edges: DataFrame, labels: DataFrame, folder: str) -> D
             if int(observation.get.get("changed", 0) or 0) == 0:
                 break
     finally:
-        links.unpersist()
+        links.release()
     return current
 
 
 def weakly_connected_components(edges: DataFrame) -> DataFrame:
     """``vertex, component``: the smallest id connected to the vertex ignoring direction."""
     folder = new_run_folder(edges.sparkSession, "wcc")
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = both_ways(edges)
     labels = edge_vertices(edges).select("vertex", F.col("vertex").alias("label"))
     result = min_label_propagation(both, labels, folder)
     return result.select("vertex", F.col("label").alias("component"))
@@ -118,14 +108,14 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     folder = new_run_folder(spark, "scc")
-    graph = _prepared(edges)
+    graph = StoredLinks(edges)
     remaining, _ = write_and_reload(edge_vertices(edges), f"{folder}/remaining=0")
     settled: list[DataFrame] = []
     phase = 0
     try:
         while True:
             phase += 1
-            remaining, inner, singles = _trim(graph, remaining, folder, phase)
+            remaining, inner, singles = _trim(graph.table, remaining, folder, phase)
             settled.extend(singles)
             if remaining.isEmpty():
                 break
@@ -155,7 +145,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             if left == 0:
                 break
     finally:
-        graph.unpersist()
+        graph.release()
     if not settled:
         return spark.createDataFrame([], "vertex bigint, component bigint")
     result = settled[0]

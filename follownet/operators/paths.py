@@ -3,8 +3,10 @@
 The search expands only the vertices reached in the previous round (the
 frontier) instead of re-sending every known distance each round:
 
-* the graph is reduced once to distinct non-loop edges, hash-partitioned by
-  ``src`` and persisted, so each round shuffles only the frontier;
+* the graph is reduced once to distinct non-loop edges, partitioned by ``src``
+  and persisted, so each round shuffles only the frontier;
+* rounds carry at most one id per vertex; whole paths are joined from
+  predecessors at the end;
 * offers are aggregated per target vertex (partially, before the shuffle),
   then vertices already visited are removed with anti-joins;
 * every new level is written to the shared checkpoint folder (or a job's own
@@ -18,8 +20,8 @@ exact for any depth.  The driver only ever sees one row count per round.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
@@ -28,10 +30,12 @@ from pyspark.sql import types as T
 
 from follownet import storage
 from follownet.operators.edges import vertices as edge_vertices
+from follownet.operators.links import StoredLinks
 from follownet.session import new_run_folder, partition_count, write_and_reload
 
 DISTANCE = "distance"
 ORIGIN = "origin"
+PREDECESSOR = "predecessor"
 PATH = "path"
 
 # Recent batches kept as a separate anti-join input before they are merged into the
@@ -40,35 +44,14 @@ COMPACT_EVERY = 12
 COMPACT_SHARE = 1.0
 
 
-def search_graph(edges: DataFrame) -> DataFrame:
-    """Distinct non-loop edges, hash-partitioned by ``src`` and persisted.
-
-    Repeated edges and self-loops never change a fewest-hop distance.  The
-    repartition and the de-duplication share one shuffle.
-    """
-    n = partition_count(edges.sparkSession)
-    return (
-        edges.where(F.col("src") != F.col("dst"))
-        .select("src", "dst")
-        .repartition(n, "src")
-        .dropDuplicates(["src", "dst"])
-        .persist()
-    )
-
-
-def _offers(level: DataFrame, graph: DataFrame, mode: str) -> DataFrame:
+def _offers(level: DataFrame, graph: StoredLinks, mode: str) -> DataFrame:
     """Aggregate the next level's offers per reached vertex."""
-    joined = level.join(graph, level["vertex"] == graph["src"])
-    grouped = joined.groupBy(F.col("dst").alias("vertex"))
+    grouped = graph.follow(level).groupBy(F.col("dst").alias("vertex"))
     if mode == DISTANCE:
         return grouped.agg((F.min(DISTANCE) + 1).alias(DISTANCE))
     if mode == ORIGIN:
         return grouped.agg((F.min(DISTANCE) + 1).alias(DISTANCE), F.min(ORIGIN).alias(ORIGIN))
-    # Path mode: the predecessor with the smallest id wins; paths list predecessors nearest first.
-    return grouped.agg(
-        (F.min(DISTANCE) + 1).alias(DISTANCE),
-        F.min_by(F.concat(F.array(F.col("src")), F.col(PATH)), F.col("src")).alias(PATH),
-    )
+    return grouped.agg((F.min(DISTANCE) + 1).alias(DISTANCE), F.min("src").alias(PREDECESSOR))
 
 
 # Hops expanded by one job once the frontier no longer grows.
@@ -110,7 +93,7 @@ class LevelFolders:
 
 
 def _payload(mode: str) -> list[str]:
-    return {DISTANCE: [], ORIGIN: [ORIGIN], PATH: [PATH]}[mode]
+    return {DISTANCE: [], ORIGIN: [ORIGIN], PREDECESSOR: [PREDECESSOR]}[mode]
 
 
 def _bucketed_visited(vertices: DataFrame, path: str, buckets: int) -> tuple[DataFrame, str]:
@@ -132,14 +115,14 @@ def _bucketed_visited(vertices: DataFrame, path: str, buckets: int) -> tuple[Dat
 
 
 def _expand(
-    frontier: DataFrame, graph: DataFrame, mode: str, hops: int, base: DataFrame, recent: Sequence[DataFrame]
+    frontier: DataFrame, graph: StoredLinks, mode: str, hops: int, base: DataFrame, recent: Sequence[DataFrame]
 ) -> DataFrame:
     """The vertices first reached 1..``hops`` hops beyond ``frontier``, one row each.
 
     Every hop drops vertices already visited: first those in the bucketed
     ``base`` table, then those of the ``recent`` batches.  A vertex reached at
     several hops keeps its smallest distance; its predecessors at that hop
-    all lie exactly one level closer, so origins and paths stay exact.
+    all lie exactly one level closer, so origins and predecessors stay exact.
     """
     latest = reduce(DataFrame.unionByName, [piece.select("vertex") for piece in recent]) if recent else None
     current = frontier
@@ -167,7 +150,7 @@ def frontier_search(
     max_rounds: int | None = None,
     folder: str | None = None,
 ) -> DataFrame:
-    """Breadth-first levels from ``seeds`` (vertex, distance=0[, origin | path]).
+    """Breadth-first levels from ``seeds`` (vertex, distance=0[, origin | predecessor]).
 
     Returns every reached vertex once with its level's columns; ``max_rounds``
     bounds the depth.  Levels are stored in ``folder`` (default: a fresh one
@@ -180,7 +163,7 @@ def frontier_search(
     spark = edges.sparkSession
     run_folder = new_run_folder(spark, "search")
     levels = LevelFolders(folder or f"{run_folder}/levels", seeds)
-    graph = search_graph(edges)
+    graph = StoredLinks(edges)
     n = partition_count(spark)
     if levels.batches:
         stored = levels.read(levels.batches)
@@ -219,7 +202,7 @@ def frontier_search(
                 base_rows += recent_rows
                 recent, recent_rows = [], 0
     finally:
-        graph.unpersist()
+        graph.release()
         for name in tables:
             spark.sql(f"DROP TABLE IF EXISTS {name}")
     return levels.read(levels.batches)
@@ -233,8 +216,8 @@ def _seed_frame(edges: DataFrame, sources: Sequence[int], mode: str) -> DataFram
     )
     if mode == ORIGIN:
         seeds = seeds.withColumn(ORIGIN, F.col("vertex"))
-    if mode == PATH:
-        seeds = seeds.withColumn(PATH, F.array().cast("array<bigint>"))
+    if mode == PREDECESSOR:
+        seeds = seeds.withColumn(PREDECESSOR, F.lit(None).cast("bigint"))
     return seeds
 
 
@@ -253,30 +236,42 @@ def shortest_distances(edges: DataFrame, source: int = 1, max_rounds: int | None
     return all_vertices(edges, [source]).join(reached, "vertex", "left").select("vertex", DISTANCE)
 
 
-def reached_within(edges: DataFrame, source: int, hops: int, mode: str = DISTANCE) -> DataFrame:
-    """Only the vertices within ``hops`` of ``source``, with their search columns."""
-    return frontier_search(edges, _seed_frame(edges, [source], mode), mode, max_rounds=hops)
+def reached_within(edges: DataFrame, source: int, hops: int) -> DataFrame:
+    """Only the vertices within ``hops`` of ``source``, with their distance."""
+    return frontier_search(edges, _seed_frame(edges, [source], DISTANCE), DISTANCE, max_rounds=hops)
 
 
-def external_path(source_col: str = "vertex") -> Callable[[DataFrame, int], DataFrame]:
-    """Map the internal empty path of the source to ``[source]`` on output."""
+def join_paths(reached: DataFrame) -> DataFrame:
+    """``vertex, distance, path`` from the predecessors of a search with one source.
+
+    A path lists predecessors, nearest first; the source's is itself.  Each
+    round appends to every unfinished path the one of the vertex where it
+    stops, which doubles its length.
+    """
+    folder = new_run_folder(reached.sparkSession, "paths")
+    start = F.when(F.col(DISTANCE) == 0, F.col("vertex")).otherwise(F.col(PREDECESSOR))
+    rest = F.when(F.col(DISTANCE) > 1, F.col(PREDECESSOR)).alias("rest")
+    current, _ = write_and_reload(reached.select("vertex", DISTANCE, F.array(start).alias(PATH), rest), f"{folder}/length=1")
+    depth, length = current.agg(F.max(DISTANCE)).first()[0] or 0, 1
+    while length < depth:
+        length *= 2
+        onward = current.select(F.col("vertex").alias("rest"), F.col(PATH).alias("onward"), F.col("rest").alias("next"))
+        longer = current.join(onward, "rest").select("vertex", DISTANCE, F.concat(PATH, "onward").alias(PATH), F.col("next").alias("rest"))
+        current, _ = write_and_reload(current.where("rest is null").unionByName(longer), f"{folder}/length={length}")
+    return current.drop("rest")
 
-    def apply(df: DataFrame, source: int) -> DataFrame:
-        return df.withColumn(
-            PATH,
-            F.when(F.col(source_col) == F.lit(source), F.array(F.lit(source).cast("bigint"))).otherwise(F.col(PATH)),
-        )
 
-    return apply
+def paths_within(edges: DataFrame, source: int, hops: int | None = None, folder: str | None = None) -> DataFrame:
+    """The vertices within ``hops`` of ``source`` with their distance and one shortest path, ties going to the smallest predecessor."""
+    return join_paths(frontier_search(edges, _seed_frame(edges, [source], PREDECESSOR), PREDECESSOR, hops, folder))
 
 
-def shortest_paths(edges: DataFrame, source: int = 1, max_rounds: int | None = None) -> DataFrame:
+def shortest_paths(edges: DataFrame, source: int = 1, max_rounds: int | None = None, folder: str | None = None) -> DataFrame:
     """Fewest hops and one shortest path per vertex (predecessors nearest first).
 
     Ties go to the smallest predecessor id; the source's path is ``[source]``.
     """
-    reached = frontier_search(edges, _seed_frame(edges, [source], PATH), PATH, max_rounds)
-    reached = external_path()(reached, source)
+    reached = paths_within(edges, source, max_rounds, folder)
     return all_vertices(edges, [source]).join(reached, "vertex", "left").select("vertex", DISTANCE, PATH)
 
 

@@ -38,8 +38,8 @@ def follower_count_quantiles(
     )
 
 
-def distinct_vertex_estimate(edges: DataFrame, log_registers: int = 14) -> DataFrame:
-    """One row: HyperLogLog estimate of the distinct ids on either end of an edge; 2^14 registers err by about 1%."""
+def distinct_vertex_estimate(edges: DataFrame, log_registers: int = 17) -> DataFrame:
+    """One row: HyperLogLog estimate of the distinct ids on either end of an edge; 2^17 registers err by about 0.3%."""
     ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex"))
     return ends.agg(F.hll_sketch_estimate(F.hll_sketch_agg("vertex", log_registers)).cast("double").alias("vertices"))
 

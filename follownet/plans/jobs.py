@@ -25,10 +25,14 @@ from follownet.sources.tables import load_centroids, load_edges, read_table
 
 
 def append_new(df: DataFrame, path: str, key: str) -> None:
-    """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``."""
+    """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``.
+
+    Only stored rows count, not completion markers: a write that was cut off
+    is completed, and clusters that write no markers lose nothing.
+    """
     spark = df.sparkSession
-    if storage.is_complete(spark, path):
-        df = df.join(spark.read.parquet(path).select(key), key, "left_anti")
+    if storage.exists(spark, path):
+        df = df.join(spark.read.schema(df.schema).parquet(path).select(key), key, "left_anti")
     df.write.mode("append").parquet(path)
 
 
@@ -215,10 +219,7 @@ def run_adjacency_shortest_paths(lines: DataFrame, out: str, source: int = 1) ->
     if not storage.is_complete(spark, adjacency_path):
         sinks.write_adjacency(edge_ops.adjacency_lists(edge_files.edges_from_lines(lines)), adjacency_path, mode="overwrite")
     edges = adjacency.read_adjacency_files(spark, adjacency_path)
-    seeds = paths._seed_frame(edges, [source], paths.PATH)
-    reached = paths.frontier_search(edges, seeds, paths.PATH, folder=f"{out}/rounds")
-    reached = paths.external_path()(reached, source)
-    return paths.all_vertices(edges, [source]).join(reached, "vertex", "left").select("vertex", "distance", "path")
+    return paths.shortest_paths(edges, source, folder=f"{out}/rounds")
 
 
 def adjacency_shortest_paths_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -267,9 +268,7 @@ def run_pagerank_job(edges: DataFrame, out: str, iterations: int = 10, max_id: i
     ranks = final.select("vertex", "rank")
     ranks.write.mode("overwrite").parquet(f"{out}/ranks")
     stored = spark.read.parquet(f"{out}/ranks")
-    capped_path = f"{out}/ranks_upto_{max_id}"
-    if not storage.is_complete(spark, capped_path):
-        sinks.write_single_csv(edge_ops.filter_max_id(stored, ["vertex"], max_id), capped_path, mode="overwrite")
+    sinks.write_single_csv(edge_ops.filter_max_id(stored, ["vertex"], max_id), f"{out}/ranks_upto_{max_id}", mode="overwrite")
     return stored
 
 

@@ -208,8 +208,7 @@ FROM v JOIN r USING (vertex) WHERE r.distance = 3
 def best_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Best distance and path per account from the two-round state and its offers."""
     edges = load_edges(spark, folder)
-    state = paths.reached_within(edges, SOURCE, 2, mode=paths.PATH)
-    state = paths.external_path()(state, SOURCE)
+    state = paths.paths_within(edges, SOURCE, 2)
     offers = paths.path_offers(edges, state, SOURCE)
     return paths.best_paths(state.select("vertex", paths.DISTANCE, paths.PATH).unionByName(offers))
 

@@ -18,8 +18,8 @@ batch id:
 Hour windows are UTC hours of event time.  An event counts in its window
 only if it was ingested before the window end plus one hour.  Totals hold all
 such events, in whatever order the files arrive.  A window is also emitted
-once, when the stream has seen an ingest time at or past that deadline; this
-early result assumes that the log arrives in ingest order.
+once, at the end of a run that has seen an ingest time at or past that
+deadline.  All files then available have been read, in whatever order.
 
 All time arithmetic is done on epoch values, so results do not depend on
 the session time zone.
@@ -132,19 +132,25 @@ class BatchFolders:
         return rows.select(*schema.fieldNames())
 
 
-SEEN_SCHEMA = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("ingest_day", T.IntegerType())])
-
-
 def new_events(spark: SparkSession, batch: DataFrame, tables: BatchFolders, batch_id: int) -> DataFrame:
-    """The events of a batch that no earlier batch had, one row per event id; records their ids."""
+    """The events of a batch that no earlier batch had, one row per event id; records their ids.
+
+    Ids are stored by ingest day, then by batch, so only the days of this
+    batch are opened, however long the log has been running.
+    """
+    root = tables.path("seen")
     day = F.coalesce(F.floor(F.unix_seconds("ingest_time") / 86400).cast("int"), F.lit(-1))
     dated = batch.withColumn("ingest_day", day)
-    days = [r["ingest_day"] for r in dated.select("ingest_day").distinct().collect()]
-    seen = tables.read(spark, "seen", SEEN_SCHEMA, before=batch_id).where(F.col("ingest_day").isin(days))
-    fresh = dated.join(seen, ["event_id", "ingest_day"], "left_anti").dropDuplicates(["event_id"]).persist()
-    fresh.select("event_id", "ingest_day").write.mode("overwrite").partitionBy("ingest_day").parquet(
-        f"{tables.path('seen')}/batch={batch_id}"
-    )
+    days = [f"{root}/ingest_day={r['ingest_day']}" for r in dated.select("ingest_day").distinct().collect()]
+    stored = [path for path in days if storage.exists(spark, path)]
+    fresh = dated.dropDuplicates(["event_id"])
+    if stored:
+        seen = spark.read.schema("event_id long, ingest_day int, batch long").option("basePath", root).parquet(*stored)
+        fresh = dated.join(seen.where(F.col("batch") < batch_id), ["event_id", "ingest_day"], "left_anti").dropDuplicates(["event_id"])
+    fresh = fresh.persist()
+    fresh.select("event_id", "ingest_day", F.lit(batch_id).alias("batch")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "ingest_day", "batch"
+    ).parquet(root)
     return fresh
 
 
@@ -316,27 +322,30 @@ def hourly_activity(spark: SparkSession, log_folder: str, out: str, pattern: str
             )
             tables.write(late, "late", batch_id)
             tables.write(batch.agg(F.max("ingest_time").alias("ingested_until")), "progress", batch_id)
-            _emit_final_windows(spark, tables, batch_id)
         finally:
             events.unpersist()
 
     run_stream(spark, log_folder, pattern, max_files_per_trigger, tables, handle)
+    _emit_final_windows(spark, tables)
     return _sum_windows(tables.read(spark, "deltas", WINDOW_SCHEMA))
 
 
-def _emit_final_windows(spark: SparkSession, tables: BatchFolders, batch_id: int) -> None:
-    """Append windows whose deadline the stream has passed and that were not emitted before."""
-    progress = tables.read(spark, "progress", PROGRESS_SCHEMA).agg(F.max("ingested_until").alias("until")).first()["until"]
-    if progress is None:
+def _emit_final_windows(spark: SparkSession, tables: BatchFolders) -> None:
+    """Append windows whose deadline the stream has passed and that were not emitted before.
+
+    They are filed under the last batch read, so an emission that was cut off
+    is replaced, and a run without new files emits the same windows again in
+    the same place.
+    """
+    batches = [int(name.removeprefix("batch=")) for name in storage.child_names(spark, tables.path("progress"))]
+    if not batches:
         return
+    last = max(batches)
+    until = tables.read(spark, "progress", PROGRESS_SCHEMA).agg(F.max("ingested_until").alias("until")).first()["until"]
     deadline = F.col("window_start") + F.expr(f"INTERVAL {HOUR + ALLOWED_LATENESS} SECONDS")
-    emitted = tables.read(spark, "final", WINDOW_SCHEMA, before=batch_id).select("window_start")
-    ready = (
-        _sum_windows(tables.read(spark, "deltas", WINDOW_SCHEMA))
-        .where(deadline <= F.lit(progress))
-        .join(emitted, "window_start", "left_anti")
-    )
-    tables.write(ready, "final", batch_id)
+    emitted = tables.read(spark, "final", WINDOW_SCHEMA, before=last).select("window_start")
+    still_open = tables.read(spark, "deltas", WINDOW_SCHEMA).where(deadline <= F.lit(until)).join(emitted, "window_start", "left_anti")
+    tables.write(_sum_windows(still_open), "final", last)
 
 
 def final_windows(spark: SparkSession, out: str) -> DataFrame:
@@ -463,6 +472,7 @@ def merge_follow_log(spark: SparkSession, edges: DataFrame, log_folder: str, out
     state_root = f"{out}/state"
     if not storage.is_complete(spark, f"{state_root}/v=0"):
         initial_state(edges).write.mode("overwrite").parquet(f"{state_root}/v=0")
+    if not storage.is_complete(spark, f"{out}/count_base"):
         base = spark.read.parquet(f"{state_root}/v=0").groupBy("dst").agg(F.count(F.lit(1)).alias("change"))
         base.write.mode("overwrite").parquet(f"{out}/count_base")
 

@@ -94,6 +94,18 @@ def test_path_job_resumes_from_rounds(spark, sf_small, scratch):
         assert sorted(again, key=lambda r: r.vertex) == first
 
 
+def test_edge_ingest_without_completion_markers(spark, sf_small, scratch):
+    lines = read_table(spark, sf_small, "edge_lines")
+    expected = sorted(jobs.run_edge_file_ingest(lines, f"{scratch}/whole").collect())
+    out = os.path.join(scratch, "cut")
+    jobs.run_edge_file_ingest(lines.where("line_id % 3 = 0"), out)
+    for name in ("edges", "quarantine"):
+        os.rename(f"{out}/{name}/_SUCCESS", f"{out}/{name}-marker")
+    for _ in range(2):
+        assert sorted(jobs.run_edge_file_ingest(lines, out).collect()) == expected
+        assert spark.read.parquet(f"{out}/quarantine").count() == lines.count() - len(expected)
+
+
 def test_stopped_between_two_writes(spark, sf_small, scratch):
     """A missing completion marker stands for a write that was cut off."""
     lines, edges = read_table(spark, sf_small, "edge_lines"), load_edges(spark, sf_small)
@@ -110,4 +122,6 @@ def test_stopped_between_two_writes(spark, sf_small, scratch):
         os.rename(f"{out}/{name}/_SUCCESS", f"{out}/{name.replace('/', '-')}-marker")
     jobs.run_pagerank_job(edges, out, iterations=5)
     trace = sorted(jobs.pagerank_trace(spark, out).collect())
+    capped = {r.vertex: r.rank for r in spark.read.schema("vertex long, rank double").csv(f"{out}/ranks_upto_100").collect()}
+    assert capped == {r.vertex: r.rank for r in spark.read.parquet(f"{out}/ranks").where("vertex <= 100").collect()}
     assert [r.iteration for r in trace] == [1, 2, 3, 4, 5] and all(abs(r.total_rank - 1) < 1e-9 for r in trace)

@@ -80,6 +80,23 @@ def test_restart_neither_loses_nor_repeats(spark, sf_small, scratch):
     assert all(totals[r.window_start] == (r.follows, r.unfollows) for r in final)
 
 
+def test_emitted_windows_hold_all_files_in_any_order(spark, sf_small, scratch):
+    parts = split_log(spark, sf_small, os.path.join(scratch, "parts"), 3, order=(F.xxhash64("event_id", "src"), "ingest_time"))
+    log_folder, out = os.path.join(scratch, "log"), os.path.join(scratch, "out")
+    stage(parts, log_folder, 3)
+    for _ in range(2):  # a run without new files changes nothing
+        totals = {tuple(r) for r in fl.hourly_activity(spark, log_folder, out, max_files_per_trigger=1).collect()}
+        final = [tuple(r) for r in fl.final_windows(spark, out).collect()]
+        assert len(final) == len(set(final)) > 0.9 * len(totals) and set(final) <= totals
+
+
+def test_follow_state_stopped_between_its_first_writes(spark, sf_small, scratch):
+    out, edges = os.path.join(scratch, "state"), raw_edges(spark, sf_small)
+    fl.initial_state(edges).write.parquet(f"{out}/state/v=0")
+    fl.merge_follow_log(spark, edges, sf_small, out)
+    assert_same_as_sql(fl.live_follower_counts(spark, out), q.STREAM_LIVE_FOLLOWER_COUNTS_SQL, sf_small)
+
+
 def test_matches_survive_a_restart(spark, sf_small, scratch):
     parts = split_log(spark, sf_small, os.path.join(scratch, "parts"), 4)
     log_folder, out = os.path.join(scratch, "log"), os.path.join(scratch, "out")
