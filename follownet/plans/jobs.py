@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from follownet import storage
-from follownet.operators import clustering, motifs, paths, ranking
+from follownet.operators import clustering, compact_ids, motifs, paths, ranking, reach
 from follownet.operators import edges as edge_ops
 from follownet.session import new_run_folder
 from follownet.sources import adjacency, edge_files, sinks
@@ -282,6 +282,31 @@ def follow_graph_pagerank_job(spark: SparkSession, folder: str) -> DataFrame:
     return run_pagerank_job(load_edges(spark, folder), new_run_folder(spark, "pagerank-job"))
 
 
+# ------------------------------------------------------------ reach and export jobs
+
+
+def campaign_reach_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty accounts that together reach many followers, with who is reached through whom written."""
+    return reach.choose_accounts(load_edges(spark, folder), new_run_folder(spark, "campaign-reach"))
+
+
+def run_compact_id_export(edges: DataFrame, out: str) -> DataFrame:
+    """Number all accounts in ``out/numbering`` and write the edges by number to ``out/edges`` as headerless text.
+
+    A later run in the same folder keeps all numbers, numbers further
+    accounts, and writes the edge files anew.
+    """
+    out = out.rstrip("/")
+    numbering = compact_ids.extend_numbering(edges, f"{out}/numbering")
+    sinks.write_delimited(compact_ids.renumber_edges(edges, numbering), f"{out}/edges", mode="overwrite")
+    return numbering
+
+
+def compact_id_export_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Numbers of 32 bits for all accounts, with the edge files that use them."""
+    return run_compact_id_export(load_edges(spark, folder), new_run_folder(spark, "compact-ids"))
+
+
 # ------------------------------------------------------------ SQL of the job results
 
 

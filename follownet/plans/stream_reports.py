@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from follownet.session import new_run_folder
 from follownet.sources.tables import raw_edges
+from follownet.streaming import bursts
 from follownet.streaming import follow_log as fl
 
 USABLE_EVENTS_CTE = r"""
@@ -152,3 +153,18 @@ SELECT a.src, a.dst, a.event_time AS followed_at, b.event_time AS returned_at,
 FROM f a JOIN f b ON a.src = b.dst AND a.dst = b.src
 WHERE a.event_time < b.event_time OR (a.event_time = b.event_time AND a.event_id < b.event_id)
 """
+
+
+def stream_follower_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of follows in quick succession, by at least five accounts, per followed account."""
+    return bursts.follower_bursts(spark, folder, new_run_folder(spark, "bursts"))
+
+
+STREAM_FOLLOWER_BURSTS_SQL = f"""
+WITH {USABLE_EVENTS_CTE},
+c AS (SELECT *, coalesce(event_time > lag(event_time) OVER w + INTERVAL 1 HOUR, true) AS starts
+      FROM u WHERE action = 'follow' AND ingest_time < event_time + INTERVAL 1 HOUR WINDOW w AS (PARTITION BY dst ORDER BY event_time, event_id)),
+r AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY dst ORDER BY event_time, event_id) AS run FROM c)
+SELECT dst, min(event_time) AS started_at, max(event_time) AS ended_at, count(*) AS follows, count(DISTINCT src) AS followers
+FROM r GROUP BY dst, run HAVING count(DISTINCT src) >= 5
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from follownet.plans import stream_reports as q
 from follownet.sources.tables import raw_edges
+from follownet.streaming import bursts
 from follownet.streaming import follow_log as fl
 from tests.helpers import assert_same_as_sql, bag, duck_rows
 
@@ -22,6 +23,7 @@ CASES = [
     (q.stream_live_follower_counts, q.STREAM_LIVE_FOLLOWER_COUNTS_SQL),
     (q.follow_state_merge_job, q.FOLLOW_STATE_MERGE_JOB_SQL),
     (q.stream_follow_backs, q.STREAM_FOLLOW_BACKS_SQL),
+    (q.stream_follower_bursts, q.STREAM_FOLLOWER_BURSTS_SQL),
 ]
 
 
@@ -97,6 +99,22 @@ def test_follow_state_stopped_between_its_first_writes(spark, sf_small, scratch)
     assert_same_as_sql(fl.live_follower_counts(spark, out), q.STREAM_LIVE_FOLLOWER_COUNTS_SQL, sf_small)
 
 
+def test_bursts_are_emitted_once(spark, sf_small, scratch):
+    """Runs of the stream over ever more files, one of them repeated and one cut off after its emission."""
+    parts = split_log(spark, sf_small, os.path.join(scratch, "parts"), 4)
+    log_folder, out = os.path.join(scratch, "log"), os.path.join(scratch, "out")
+    for upto in (1, 2, 2, 3, 4):
+        stage(parts, log_folder, upto)
+        found = bursts.follower_bursts(spark, log_folder, out, least=2).collect()
+        if upto == 3:
+            last = max(int(name[6:]) for name in os.listdir(f"{out}/open"))
+            os.rename(f"{out}/open/batch={last}", f"{out}/cut-off")
+    sql = q.STREAM_FOLLOWER_BURSTS_SQL.replace(">= 5", ">= 2")
+    assert bag(map(tuple, found)) == bag(duck_rows(sql, sf_small)[1])
+    emitted = bag(map(tuple, bursts.emitted_bursts(spark, out).collect()))
+    assert len(emitted) > 0.8 * len(found) and max(emitted.values()) == 1 and not emitted - bag(map(tuple, found))
+
+
 def test_matches_survive_a_restart(spark, sf_small, scratch):
     parts = split_log(spark, sf_small, os.path.join(scratch, "parts"), 4)
     log_folder, out = os.path.join(scratch, "log"), os.path.join(scratch, "out")
