@@ -44,9 +44,9 @@ def other_accounts(pairs: DataFrame, taken: DataFrame, accounts: DataFrame) -> D
 
     chosen = []
     if crowded_count:
-        block = F.explode(F.sequence(F.lit(0), F.lit((n - 1) // BLOCK))).alias("block")
-        offset = F.explode(F.sequence(F.lit(0), F.lit(BLOCK - 1)))
-        everyone = crowded.select("src", "wanted", block).select("src", "wanted", (F.col("block").cast("long") * BLOCK + offset).alias("number"))
+        block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit((n - 1) // BLOCK).cast("long"))).alias("block")
+        number = F.explode(F.sequence(F.col("block") * BLOCK, (F.col("block") + 1) * BLOCK - 1)).alias("number")
+        everyone = crowded.select("src", "wanted", block).select("src", "wanted", number)
         left = everyone.join(numbered, "number").withColumnRenamed("vertex", "dst").where("src != dst").join(taken, ["src", "dst"], "left_anti")
         place = F.row_number().over(Window.partitionBy("src").orderBy(F.xxhash64("src", "dst"), "dst"))
         chosen.append(write_and_reload(left.withColumn("place", place).where("place <= wanted").select("src", "dst"), f"{folder}/left")[0])
