@@ -199,4 +199,21 @@ NOTICES = {
         "a location (such as a LICENSE file in a relevant directory) where a recipient would be likely to look for such "
         "a notice.",
     ),
+    "NCSA": (
+        "to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimers.",
+    ),
+    "OFL-1.1": (
+        "The goals of the Open Font License (OFL) are to stimulate worldwide development of collaborative font projects, "
+        "to support the font creation efforts of academic and linguistic communities, and to provide a free and open "
+        "framework in which fonts may be shared and improved in partnership with others.",
+    ),
+    "Unicode-3.0": (
+        'any person obtaining a copy of data files and any associated documentation (the "Data Files") or software and '
+        'any associated documentation (the "Software") to deal in the Data Files or Software without restriction',
+    ),
 }
+
+#: Licenses whose text takes over passages of a more general one, which is not meant then.
+BORROWED = {"MIT": ("NCSA", "OFL-1.1", "Unicode-3.0")}

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from follownet.llm.batches import by_text_size, map_batches, with_array, with_field
 from follownet.llm.contamination import words_of
 from follownet.llm.license_names import named_licenses
-from follownet.llm.license_texts import NOTICES
+from follownet.llm.license_texts import BORROWED, NOTICES
 
 SHINGLE = 5
 BANDS = 64
@@ -98,6 +98,11 @@ class Templates:
         return found
 
 
+def without_borrowed(found: set[str]) -> set[str]:
+    """Leaves out a license whose passages are explained by a more specific one that was found."""
+    return {name for name in found if not found & set(BORROWED.get(name, ()))}
+
+
 def find_licenses(
     documents: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, containment: float = 0.8, name: str = "licenses"
 ) -> DataFrame:
@@ -106,8 +111,10 @@ def find_licenses(
     A notice is contained if ``containment`` of its five-word shingles stand
     together in the text, in any letter case and punctuation.  Licenses that
     the text says something is under are added; one named without a version
-    counts only if no version of it is found.  Null and empty texts have none.  All other columns are kept; one already called ``name``
-    is replaced.
+    counts only if no version of it is found.  A license with passages of a more
+    general one is reported alone, unless the text also names the other.  Null
+    and empty texts have none.  All other columns are kept; one already called
+    ``name`` is replaced.
     """
     templates = documents.sparkSession.sparkContext.broadcast(Templates(notices, containment))
 
@@ -118,7 +125,7 @@ def find_licenses(
                 words = words_of(text)
                 hashed.append(shingles(words))
                 named.append(named_licenses(text, words))
-            found = [a | b for a, b in zip(templates.value.find(hashed), named)]
+            found = [without_borrowed(a) | b for a, b in zip(templates.value.find(hashed), named)]
             exact = [sorted(x for x in f if not any(re.match(rf"{x}-\d", y) for y in f)) for f in found]
             yield with_array(batch, name, pa.array(exact, pa.list_(pa.string())))
 

@@ -3,10 +3,10 @@
 Rules decide the pages they fit.  These pages are also the labelled outcomes
 from which the reputation of hosts is learned; pages without a rule count as
 good until shown otherwise, since a rule on one path says little about the
-others.  The share of blocked pages of a host is shrunk towards that of its registered domain, this towards that of
-its suffix, and this towards the share over all pages, each by a
-beta-binomial prior whose strength comes from how much the groups of the
-level differ.  A page without a rule is blocked only if even the lower bound
+others.  The share of blocked pages of a host is shrunk towards that of its
+registered domain, this towards that of its suffix, and this towards the share
+over all pages, each by a beta-binomial prior whose strength comes from how much
+the groups of the level differ.  A page without a rule is blocked only if even the lower bound
 of its host's share is above a threshold.
 """
 
@@ -17,8 +17,12 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from follownet.session import new_run_folder, write_and_reload
+
 #: (verdict, host, path)
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+#: Labels that, below a country's domain, are a suffix under which anyone can register: "com.br", "co.in", "ac.uk".
+SHARED_LABELS = ("ac", "co", "com", "edu", "gob", "gouv", "gov", "ltd", "mil", "ne", "net", "nom", "or", "org", "plc", "sch")
 SPREAD = 16  # parts into which the pages of one host are dealt
 LEVELS = ("suffix", "domain", "host")
 
@@ -41,10 +45,17 @@ def fitting_rule(host: Column, path: Column, rules=RULES) -> Column:
     return chosen
 
 
-def with_levels(hosts: DataFrame, long_suffixes: tuple[str, ...] = ("co.uk", "com.au", "co.jp")) -> DataFrame:
-    """Add the suffix and the registered domain of each host; ``long_suffixes`` are those of two labels."""
+def with_levels(hosts: DataFrame, suffixes: tuple[str, ...] = ()) -> DataFrame:
+    """Add the suffix and the registered domain of each host.
+
+    A suffix is the last label, or the last two where the first of them is one
+    of ``SHARED_LABELS`` under a country's two letters or where ``suffixes``
+    lists the pair, such as "github.io".
+    """
     labels = F.split("host", r"\.")
-    last = F.when(F.substring_index("host", ".", -2).isin(*long_suffixes), 2).otherwise(1)
+    pair = F.substring_index("host", ".", -2)
+    shared = pair.rlike(rf"^({'|'.join(SHARED_LABELS)})\.[a-z][a-z]$")
+    last = F.when(shared | pair.isin(*suffixes) if suffixes else shared, 2).otherwise(1)
     tail = lambda n: F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - n + 1), n), ".")
     return hosts.withColumn("suffix", tail(last)).withColumn("domain", tail(last + 1))
 
@@ -80,18 +91,23 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return known.select("host", "mean", F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1)).alias("deviation"))
 
 
-def judge_pages(pages: DataFrame, rules=RULES, threshold: float = 0.5, deviations: float = 2.0) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules=RULES, threshold: float = 0.5, deviations: float = 2.0, suffixes: tuple[str, ...] = ()
+) -> DataFrame:
     """``page_id, host, path, rule, verdict`` for every page.
 
     A null url, or one without ``://``, has an empty host and path and is
     judged like the other pages of that empty host.  Repeated rows are kept.
+    ``suffixes`` lists further suffixes of two labels.  Pages are read twice: to
+    count the outcomes of hosts, and to judge.
     """
     judged = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     judged = judged.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
     outcomes = judged.groupBy("host").agg(
         F.count(F.lit(1)).alias("pages"), F.count_if(F.col("found.verdict") == "block").alias("bad")
     )
-    reputation = host_reputation(with_levels(outcomes)).select(
+    counted, _ = write_and_reload(with_levels(outcomes, suffixes), f"{new_run_folder(pages.sparkSession, 'hosts')}/outcomes")
+    reputation = host_reputation(counted).select(
         "host",
         F.when(F.col("mean") - deviations * F.col("deviation") > threshold, "block").otherwise("allow").alias("reputation"),
         F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"),

@@ -265,6 +265,47 @@ def test_customary_license_wordings(spark):
     assert [r.licenses for r in licenses.license_report(docs).orderBy("doc_id").collect()] == list(wordings.values())
 
 
+def test_licenses_that_borrow_from_others(spark):
+    grant = 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files'
+    shared = licenses.NOTICES["MIT"][0]
+    texts = [f"{grant} (the Software), {licenses.NOTICES[name][0]} {shared}" for name in ("NCSA", "OFL-1.1", "Unicode-3.0")] + [f"{grant} {shared}"]
+    texts.append(texts[0] + " The rest is licensed under the MIT License.")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.licenses for r in licenses.license_report(docs).orderBy("doc_id").collect()] == ["NCSA", "OFL-1.1", "Unicode-3.0", "MIT", "MIT,NCSA"]
+
+
+def test_notices_equal_a_search_of_every_window():
+    """Random mixtures of notices and other words against a comparison of every notice with every window."""
+    rng = random.Random(9)
+    templates = licenses.Templates(licenses.NOTICES, 0.8)
+    for _ in range(60):
+        words = [f"w{rng.randrange(500)}" for _ in range(rng.randrange(300))]
+        for name in rng.sample(sorted(licenses.NOTICES), 2):
+            notice = rng.choice(licenses.NOTICES[name]).split()
+            cut = rng.choice([0, 0, len(notice) // 12, len(notice) // 2])
+            at = rng.randrange(len(words) + 1)
+            words[at:at] = notice[cut:]
+        text = licenses.shingles(licenses.words_of(" ".join(words)))
+        certain, possible = set(), set()
+        for name, notices in licenses.NOTICES.items():
+            for notice in notices:
+                own = np.unique(licenses.shingles(licenses.words_of(notice)))
+                size = 1 << (len(own) - 1).bit_length()
+                shares = [np.isin(own, text[i : i + size]).mean() for i in range(max(1, len(text) - size + 1))]
+                certain |= {name} if max(shares) >= 0.8 else set()
+                possible |= {name} if np.isin(own, text).mean() >= 0.8 else set()
+        assert certain <= templates.find([text])[0] <= possible
+
+
+def test_suffixes_of_two_labels(spark):
+    hosts = spark.createDataFrame([("a.shop.com.br",), ("x.co.in",), ("www.example.com",), ("co.uk",), ("me.github.io",), ("",), ("com.example",)], "host string")
+    found = {r.host: (r.suffix, r.domain) for r in url_filter.with_levels(hosts, ("github.io",)).collect()}
+    assert found == {
+        "a.shop.com.br": ("com.br", "shop.com.br"), "x.co.in": ("co.in", "x.co.in"), "www.example.com": ("com", "example.com"), "co.uk": ("co.uk", "co.uk"),
+        "me.github.io": ("github.io", "me.github.io"), "": ("", ""), "com.example": ("example", "com.example"),
+    }
+
+
 def test_full_license_texts():
     folder = Path("/usr/share/common-licenses")
     files = {"Apache-2.0": "Apache-2.0", "BSD": "BSD", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "LGPL-3": "LGPL-3.0", "MPL-2.0": "MPL-2.0"}
