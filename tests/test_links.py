@@ -20,6 +20,17 @@ def test_no_partition_holds_a_popular_source(spark):
     stored.release()
 
 
+@pytest.mark.parametrize("largest", [10, 1000])
+def test_wide_rows_are_not_broadcast(spark, largest):
+    stored = links.StoredLinks(edges_of(spark, HUB), largest=largest)
+    rows = spark.createDataFrame([(0, "x"), (5, "y")], "vertex long, tag string").coalesce(1)
+    found = stored.follow(rows, wide=True)
+    assert len(found.collect()) == 60
+    final_join = next(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
+    assert "SortMergeJoin" in final_join
+    stored.release()
+
+
 @pytest.mark.parametrize("operator", [paths.shortest_distances, paths.shortest_paths, components.weakly_connected_components, components.strongly_connected_components, cores.core_numbers])
 def test_results_do_not_depend_on_dealing(spark, monkeypatch, operator):
     arguments = (0,) if operator.__module__.endswith("paths") else ()

@@ -72,6 +72,13 @@ def test_numbers_stay_when_accounts_are_added(spark, scratch):
         assert sorted((names[r.src], names[r.dst]) for r in read_delimited(spark, f"{scratch}/edges").collect()) == sorted(edges)
 
 
+def test_pairs_within_hops_without_broadcast_ids(spark, monkeypatch):
+    edges = edges_of(spark, [(v, v // 2) for v in range(1, 30)])
+    found = sorted(separation.pairs_within_hops(edges).collect())
+    monkeypatch.setattr(separation, "MOST_IDS", 0)
+    assert len(found) == 5 and sorted(separation.pairs_within_hops(edges).collect()) == found
+
+
 def test_pairs_within_hops(spark, monkeypatch):
     monkeypatch.setattr(separation, "MOST_RECENT", 3)
     pick = random.Random(4)
