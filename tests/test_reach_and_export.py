@@ -39,6 +39,12 @@ def test_similar_audiences(spark, sf_small):
     assert all(expected[r.a, r.b] == (r.common, r.similarity) for r in found)
 
 
+def test_min_hashes_do_not_depend_on_parts(spark):
+    follows = spark.range(40).selectExpr("id as src", "id % 3 as dst", "14L as size")
+    whole = sorted(audiences.min_hashes(follows, 4).collect())
+    assert len(whole) == 3 and sorted(audiences.min_hashes(follows, 4, largest=2).collect()) == whole
+
+
 def test_accounts_chosen_for_reach(spark, scratch):
     pick = random.Random(2)
     edges = [(int(pick.random() ** 2 * 60), int(pick.random() ** 2 * 12)) for _ in range(250)]
