@@ -7,25 +7,31 @@ steps, the share of walkers at a vertex estimates its rank after that many
 undamped rounds from the uniform start (the rank spread of dangling
 vertices is the uniform jump).
 
-Random draws are hashes of (walker, step, seed) and the edge index is
+The walkers at a vertex are alike, so only their number is kept.  They are
+dealt in turn over its edges, beginning at an edge drawn at random: each
+walker still takes every edge with the same chance, and the estimate varies
+less than with separate draws.  A step therefore costs at most one row per
+edge, however many walkers there are.
+
+Random draws are hashes of (vertex, step, seed) and the edge index is
 written once per run, so task retries and lost executors cannot change a
 run's result; a different input partitioning numbers repeated edges in a
 different order and gives another, equally valid, estimate.  Edges and vertices get dense indices from
 windows over (key, hash bucket), so a vertex with a huge out-degree is
-numbered by many tasks, never one.  A step joins walkers to their vertex,
-then to the chosen edge by (vertex, index): walkers crowded on a popular
-vertex spread over its edges.  Each step is written to the shared folder.
+numbered by many tasks, never one, and its edges lie in several partitions.
+Each step is written to the shared folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from follownet.operators.edges import vertices as edge_vertices
-from follownet.session import new_run_folder, write_and_reload
+from follownet.session import new_run_folder, partition_count, write_and_reload
 
 UNIT = float(1 << 53)
+LARGEST = 1_000_000  # edges of one vertex in one partition
 
 
 def _uniform(*cols: Column) -> Column:
@@ -54,6 +60,20 @@ def dense_index(df: DataFrame, key: str | None, order: list[str], buckets: int =
     )
 
 
+def _dealt(held: Column | str, places: Column | str, place: str, first: Column) -> Column:
+    """How many of ``held`` walkers go to ``place`` if they are dealt in turn over ``places``, beginning at ``first``."""
+    held, places = (F.col(c) if isinstance(c, str) else c for c in (held, places))
+    rest = F.pmod(held, places)
+    return (F.floor((held - rest) / places) + F.when(F.pmod(F.col(place) - first, places) < rest, 1).otherwise(0)).cast("bigint")
+
+
+def _store_walkers(state: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Store ``state`` and return it with the number of walkers at vertices without out-edges."""
+    seen = Observation()
+    state.observe(seen, F.sum(F.when(F.col("out_degree") == 0, F.col("held"))).alias("jumping")).write.parquet(path)
+    return state.sparkSession.read.parquet(path), int(seen.get.get("jumping") or 0)
+
+
 def monte_carlo_pagerank(
     edges: DataFrame, walkers: int = 64, steps: int = 10, seed: int = 7, buckets: int = 64
 ) -> DataFrame:
@@ -69,23 +89,26 @@ def monte_carlo_pagerank(
     nodes, size = write_and_reload(dense_index(nodes, None, ["vertex"], buckets), f"{folder}/nodes")
     if size == 0:
         return spark.createDataFrame([], "vertex bigint, rank double")
-    state = nodes.select(
-        F.col("vertex").alias("home"), F.explode(F.sequence(F.lit(1), F.lit(walkers))).alias("walker"),
-        F.col("vertex").alias("at"),
-    )
-    state, _ = write_and_reload(state, f"{folder}/step=0")
-    targets = nodes.select(F.col("idx").alias("pick"), F.col("vertex").alias("jump_to"))
-    links = stored_edges.select(F.col("src").alias("at"), F.col("idx").alias("pick"), F.col("dst").alias("next"))
-    for step in range(1, steps + 1):
-        draw = _uniform(F.col("home"), F.col("walker"), F.lit(step), F.lit(seed))
-        placed = state.join(nodes.select(F.col("vertex").alias("at"), "out_degree"), "at").withColumn(
-            "pick",
-            F.floor(draw * F.when(F.col("out_degree") > 0, F.col("out_degree")).otherwise(F.lit(size))).cast("bigint"),
-        )
-        moved = placed.where(F.col("out_degree") > 0).join(links, ["at", "pick"]).select("home", "walker", F.col("next").alias("at"))
-        jumped = placed.where(F.col("out_degree") == 0).join(targets, "pick").select("home", "walker", F.col("jump_to").alias("at"))
-        state, _ = write_and_reload(moved.unionByName(jumped), f"{folder}/step={step}")
-    visits = state.groupBy(F.col("at").alias("vertex")).agg(F.count(F.lit(1)).alias("visits"))
-    return nodes.join(visits, "vertex", "left").select(
-        "vertex", (F.coalesce(F.col("visits"), F.lit(0)) / F.lit(float(size * walkers))).alias("rank")
-    )
+    part = F.expr(f"idx div {LARGEST}")
+    links = stored_edges.select("src", part.alias("part"), F.col("idx").alias("pick"), "dst")
+    links = links.repartition(partition_count(spark), "src", "part").sortWithinPartitions("src", "part").persist()
+    parts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(out_degree - 1) div {LARGEST}")))
+    try:
+        state, jumping = _store_walkers(nodes.withColumn("held", F.lit(walkers).cast("bigint")), f"{folder}/step=0")
+        for step in range(1, steps + 1):
+            first = F.floor(_uniform(F.col("vertex"), F.lit(step), F.lit(seed)) * F.col("out_degree"))
+            leaving = state.where("held > 0 and out_degree > 0").select(F.col("vertex").alias("src"), "out_degree", "held", first.alias("first"), parts.alias("part"))
+            arrived = (
+                leaving.join(links, ["src", "part"])
+                .select(F.col("dst").alias("vertex"), _dealt("held", "out_degree", "pick", F.col("first")).alias("walkers"))
+                .where("walkers > 0")
+                .groupBy("vertex")
+                .agg(F.sum("walkers").alias("arrived"))
+            )
+            start = F.floor(_uniform(F.lit(step), F.lit(seed)) * size)
+            landed = _dealt(F.lit(jumping), F.lit(size), "idx", start)
+            moved = nodes.join(arrived, "vertex", "left").select(*nodes.columns, (F.coalesce("arrived", F.lit(0)) + landed).alias("held"))
+            state, jumping = _store_walkers(moved, f"{folder}/step={step}")
+    finally:
+        links.unpersist()
+    return state.select("vertex", (F.col("held") / F.lit(float(size * walkers))).alias("rank"))

@@ -41,3 +41,10 @@ def test_repeatable_and_stable_across_partitionings(spark):
     exact = {r.vertex: r.rank for r in ranking.pagerank(edges, 10).collect()}
     for v in exact:
         assert a[v] == pytest.approx(exact[v], abs=0.02) and other[v] == pytest.approx(exact[v], abs=0.02)
+
+
+def test_walkers_at_a_vertex_are_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(walks, "LARGEST", 2)  # the edges of vertex 0 lie in two parts
+    edges = spark.createDataFrame([(0, 1), (0, 2), (0, 3), (1, 0), (2, 0), (3, 0)], "src long, dst long")
+    found = {r.vertex: r.rank for r in walks.monte_carlo_pagerank(edges, walkers=300, steps=1).collect()}
+    assert found == {0: 900 / 1200, 1: 100 / 1200, 2: 100 / 1200, 3: 100 / 1200}
