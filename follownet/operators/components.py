@@ -1,6 +1,7 @@
 """Weakly and strongly connected components, each named by its smallest vertex id.
 
-Both rest on one iterative operator, ``min_label_propagation``: every vertex
+Weak components come from merging neighbours until no link is left.  Strong
+ones rest on ``min_label_propagation``: every vertex
 holds the smallest id known to reach it; a round takes the minimum over its
 in-neighbours' labels (hooking) and then the label of its label (pointer
 jumping).  A label is always a vertex that reaches the vertex, so jumping
@@ -64,12 +65,42 @@ def min_label_propagation(edges: DataFrame, labels: DataFrame, folder: str) -> D
 
 
 def weakly_connected_components(edges: DataFrame) -> DataFrame:
-    """``vertex, component``: the smallest id connected to the vertex ignoring direction."""
-    folder = new_run_folder(edges.sparkSession, "wcc")
-    both = both_ways(edges)
-    labels = edge_vertices(edges).select("vertex", F.col("vertex").alias("label"))
-    result = min_label_propagation(both, labels, folder)
-    return result.select("vertex", F.col("label").alias("component"))
+    """``vertex, component``: the smallest id connected to the vertex ignoring direction.
+
+    Each round merges every vertex into the first of itself and its neighbours
+    in a random order, and keeps the links between merged vertices.  That leaves
+    a fraction of the vertices, whatever the graph's shape, so all rounds
+    together cost little more than the first.  Then the groups' names are handed
+    back, round by round, to the vertices merged into them.
+    """
+    spark = edges.sparkSession
+    folder = new_run_folder(spark, "wcc")
+    low, high = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    everyone = edge_vertices(edges)
+    links, left = write_and_reload(edges.where("src != dst").select(low, high).distinct(), f"{folder}/links=0")
+    merged: list[DataFrame] = []
+    while left:
+        step = len(merged) + 1
+        own, other = (F.struct(F.xxhash64(end, F.lit(step)).alias("turn"), F.col(end).alias("into")) for end in ("src", "dst"))
+        first = both_ways(links).groupBy(F.col("src").alias("vertex")).agg(F.min(F.least(own, other)).alias("first"))
+        into = first.select("vertex", "first.into")
+        into, _ = write_and_reload(into, f"{folder}/merged={step}")
+        merged.append(into)
+        for end in ("src", "dst"):
+            links = links.join(into.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("into", end)
+        links, left = write_and_reload(links.where("src != dst").select(low, high).distinct(), f"{folder}/links={step}")
+    if not merged:
+        return everyone.select("vertex", F.col("vertex").alias("component"))
+    groups = merged[-1].withColumnRenamed("into", "group")
+    for step in range(len(merged) - 1, 0, -1):
+        above = groups.withColumnRenamed("vertex", "into")
+        group = F.coalesce("group", "into").alias("group")
+        groups = merged[step - 1].join(above, "into", "left").select("vertex", group)
+        if step % 4 == 1:
+            groups, _ = write_and_reload(groups, f"{folder}/groups={step}")
+    names = groups.groupBy("group").agg(F.min("vertex").alias("component"))
+    named = groups.join(names, "group").select("vertex", "component")
+    return everyone.join(named, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))
 
 
 def _trim(edges: DataFrame, remaining: DataFrame, folder: str, phase: int) -> tuple[DataFrame, DataFrame, list[DataFrame]]:

@@ -58,3 +58,17 @@ def test_wcc_long_chain(spark):
     edges = spark.createDataFrame(pairs, "src long, dst long")
     got = {r.vertex: r.component for r in components.weakly_connected_components(edges).collect()}
     assert all(got[v] == 1 for v in range(1, 201)) and got[500] == 500 and got[501] == 500
+
+
+def test_wcc_rounds_shrink(spark, monkeypatch):
+    stored = []
+
+    def noted(df, path, write=components.write_and_reload):
+        table, rows = write(df, path)
+        stored.append(rows)
+        return table, rows
+
+    monkeypatch.setattr(components, "write_and_reload", noted)
+    edges = spark.range(3000).selectExpr("id src", "id + 1 dst")
+    assert components.weakly_connected_components(edges).where("component != 0").isEmpty()
+    assert sum(stored) < 8 * 3000
