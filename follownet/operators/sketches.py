@@ -24,6 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from follownet.operators.edges import follower_counts
+from follownet.operators.motifs import followers_by_group
+from follownet.session import partition_count
+
+TASK_BYTES = 64_000_000  # sketches united in one task
 
 
 def follower_count_quantiles(
@@ -76,10 +80,20 @@ def two_hop_pair_estimate(edges: DataFrame, lg_config_k: int = 12) -> DataFrame:
     """One row: estimated number of distinct (a, c) joined by a two-hop path."""
     pairs = edges.select("src", "dst").distinct()
     followed = pairs.groupBy(F.col("src").alias("mid")).agg(F.hll_sketch_agg("dst", lg_config_k).alias("sketch"))
+    leaving = pairs.groupBy(F.col("src").alias("mid")).agg(F.count(F.lit(1)).alias("leaving"))
+    arriving = pairs.groupBy(F.col("dst").alias("mid")).agg(F.count(F.lit(1)).alias("arriving"))
+    # A sketch keeps four bytes for each of its first entries, then one for each register.
+    size = F.least(F.col("leaving") * 4, F.lit(2**lg_config_k)).cast("double")
+    total = leaving.join(arriving, "mid").agg(F.sum(size * F.col("arriving"))).first()[0] or 0
+    tasks = max(partition_count(edges.sparkSession), int(total // TASK_BYTES) + 1)
+    # An account's sketch travels once to each task that holds followers of it.
     per_source = (
-        pairs.select(F.col("src").alias("a"), F.col("dst").alias("mid"))
+        followers_by_group(pairs.select("src", F.col("dst").alias("mid")), tasks)
         .join(followed, "mid")
-        .groupBy("a")
+        .select("group", "starts", "sketch")
+        .repartition(tasks, "group")
+        .select("group", F.explode("starts").alias("a"), "sketch")
+        .groupBy("group", "a")
         .agg(F.hll_union_agg("sketch", True).alias("sketch"))
         .select(F.hll_sketch_estimate("sketch").alias("reach"))
     )

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from follownet.operators import sketches
 from follownet.plans import approx_reports as q
 from tests.helpers import assert_same_as_sql, duck_rows
 
@@ -48,3 +49,12 @@ def test_two_hop_pairs_within_five_percent(spark, request, which):
         f"SELECT count(*) FROM (SELECT DISTINCT x.src, y.dst FROM {USABLE} x JOIN {USABLE} y ON x.dst = y.src)", folder
     )
     assert q.approx_two_hop_distinct_pairs(spark, folder).first().pairs == pytest.approx(rows[0][0], rel=0.05)
+
+
+def test_popular_sketch_travels_once_to_each_task(spark):
+    # Account 0 has 3000 followers and follows 500 accounts.
+    edges = spark.range(1, 3001).selectExpr("id src", "0L dst").union(spark.range(5000, 5500).selectExpr("0L src", "id dst"))
+    result = sketches.two_hop_pair_estimate(edges)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning(a#" not in plan and "explode(starts" in plan
+    assert abs(result.first().pairs / 1_500_000 - 1) < 0.05
