@@ -1,7 +1,7 @@
 """Links of a graph, stored once for the many rounds of an iterative operator.
 
 A round joins a few changed vertices to their links.  The links lie hash
-partitioned by source, so only those vertices are shuffled.  A source with more
+partitioned and sorted by source, so only those vertices are shuffled and sorted.  A source with more
 links than a partition should hold is dealt over several, and rows that join it
 are sent to each of them.
 """
@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from follownet.session import new_run_folder, partition_count, write_and_reload
 
 LARGEST = 1_000_000  # links of one source in one partition
+SMALLEST = 100_000  # links that are worth a partition of their own
 
 
 class StoredLinks:
     """Distinct links of ``edges`` without self-loops, with their other columns dropped."""
 
-    def __init__(self, edges: DataFrame, largest: int | None = None):
+    def __init__(self, edges: DataFrame, largest: int | None = None, size: int | None = None):
+        """``size``, if known, is the number of edges: few need few partitions."""
         largest = largest or LARGEST
         spark = edges.sparkSession
         n = partition_count(spark)
+        if size is not None:
+            n = min(n, size // SMALLEST + 1)
         # The repartition and the de-duplication share one shuffle.
-        self.table = edges.where("src != dst").select("src", "dst").repartition(n, "src").dropDuplicates(["src", "dst"]).persist()
+        self.table = edges.where("src != dst").select("src", "dst").repartition(n, "src").dropDuplicates(["src", "dst"]).sortWithinPartitions("src").persist()
         parts = F.ceil(F.count(F.lit(1)) / largest).cast("int")
         popular, count = write_and_reload(  # at most one row for ``largest`` links
             self.table.groupBy("src").agg(parts.alias("parts")).where("parts > 1"), f"{new_run_folder(spark, 'links')}/popular"
@@ -32,7 +36,7 @@ class StoredLinks:
         self.popular = F.broadcast(popular) if count else None
         if count:
             part = F.pmod(F.xxhash64("dst"), F.coalesce("parts", F.lit(1))).cast("int")
-            dealt = self.table.join(self.popular, "src", "left").select("src", part.alias("part"), "dst").repartition(n, "src", "part").persist()
+            dealt = self.table.join(self.popular, "src", "left").select("src", part.alias("part"), "dst").repartition(n, "src", "part").sortWithinPartitions("src", "part").persist()
             dealt.count()
             self.table.unpersist()
             self.table = dealt

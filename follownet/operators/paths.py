@@ -11,8 +11,8 @@ frontier) instead of re-sending every known distance each round:
   then vertices already visited are removed with anti-joins;
 * every new level is written to the shared checkpoint folder (or a job's own
   round folder), which cuts the plan and survives executor loss;
-* visited levels are compacted into one vertex-partitioned table every few
-  rounds, so anti-joins stay few however deep the graph is.
+* once the frontier shrinks, links to reached vertices are dropped for good, so
+  the many rounds along deep chains handle only what is left of the graph.
 
 The loop stops only when a round reaches no new vertex, so the result is
 exact for any depth.  The driver only ever sees one row count per round.
@@ -20,7 +20,6 @@ exact for any depth.  The driver only ever sees one row count per round.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from functools import reduce
 
@@ -31,17 +30,15 @@ from pyspark.sql import types as T
 from follownet import storage
 from follownet.operators.edges import vertices as edge_vertices
 from follownet.operators.links import StoredLinks
-from follownet.session import new_run_folder, partition_count, write_and_reload
+from follownet.session import new_run_folder, write_and_reload
 
 DISTANCE = "distance"
 ORIGIN = "origin"
 PREDECESSOR = "predecessor"
 PATH = "path"
 
-# Recent batches kept as a separate anti-join input before they are merged into the
-# bucketed visited table: at most this many, and at most as many rows as it holds.
-COMPACT_EVERY = 12
-COMPACT_SHARE = 1.0
+# Batches found since links to reached vertices were last dropped, at most.
+PRUNE_EVERY = 12
 
 
 def _offers(level: DataFrame, graph: StoredLinks, mode: str) -> DataFrame:
@@ -96,41 +93,20 @@ def _payload(mode: str) -> list[str]:
     return {DISTANCE: [], ORIGIN: [ORIGIN], PREDECESSOR: [PREDECESSOR]}[mode]
 
 
-def _bucketed_visited(vertices: DataFrame, path: str, buckets: int) -> tuple[DataFrame, str]:
-    """Store visited vertices as a table bucketed on ``vertex`` and return it with its name.
-
-    Offers are aggregated into the same number of hash partitions, so the
-    anti-join against this table reads it in place instead of shuffling it.
-    """
-    spark = vertices.sparkSession
-    name = f"follownet_visited_{uuid.uuid4().hex[:16]}"
-    (
-        vertices.select("vertex")
-        .repartition(buckets, "vertex")
-        .write.bucketBy(buckets, "vertex")
-        .option("path", path)
-        .saveAsTable(name)
-    )
-    return spark.table(name), name
-
-
-def _expand(
-    frontier: DataFrame, graph: StoredLinks, mode: str, hops: int, base: DataFrame, recent: Sequence[DataFrame]
-) -> DataFrame:
+def _expand(frontier: DataFrame, graph: StoredLinks, mode: str, hops: int, visited: DataFrame | None) -> DataFrame:
     """The vertices first reached 1..``hops`` hops beyond ``frontier``, one row each.
 
-    Every hop drops vertices already visited: first those in the bucketed
-    ``base`` table, then those of the ``recent`` batches.  A vertex reached at
-    several hops keeps its smallest distance; its predecessors at that hop
-    all lie exactly one level closer, so origins and predecessors stay exact.
+    Every hop drops vertices already ``visited``, if the links lead to any.  A
+    vertex reached at several hops keeps its smallest distance; its
+    predecessors at that hop all lie exactly one level closer, so origins and
+    predecessors stay exact.
     """
-    latest = reduce(DataFrame.unionByName, [piece.select("vertex") for piece in recent]) if recent else None
     current = frontier
     reached = []
     for _ in range(hops):
-        current = _offers(current, graph, mode).join(base, "vertex", "left_anti")
-        if latest is not None:
-            current = current.join(latest, "vertex", "left_anti")
+        current = _offers(current, graph, mode)
+        if visited is not None:
+            current = current.join(visited, "vertex", "left_anti")
         reached.append(current)
     if hops == 1:
         return reached[0]
@@ -157,54 +133,48 @@ def frontier_search(
     under the shared checkpoint folder); a search resumes from the complete
     batches it finds there.
 
-    While the frontier grows, each job expands one hop; in the thin tail of
-    long chains, where it does not, a job expands several.
+    While the frontier grows, each job expands one hop.  Once it does not, only
+    links to vertices not yet reached are kept, and a job expands several hops.
     """
     spark = edges.sparkSession
     run_folder = new_run_folder(spark, "search")
     levels = LevelFolders(folder or f"{run_folder}/levels", seeds)
     graph = StoredLinks(edges)
-    n = partition_count(spark)
     if levels.batches:
         stored = levels.read(levels.batches)
         depth = int(stored.agg(F.max(DISTANCE)).first()[0] or 0)
         frontier = stored.where(F.col(DISTANCE) == F.lit(depth))
         frontier_size = frontier.count()
     else:
-        stored, frontier_size, _ = levels.write(seeds, 0)
-        depth, frontier = 0, stored
+        frontier, frontier_size, _ = levels.write(seeds, 0)
+        depth = 0
     previous_size = frontier_size
-    tables: list[str] = []
-    base, name = _bucketed_visited(stored.select("vertex"), f"{run_folder}/visited=0", n)
-    tables.append(name)
-    recent: list[DataFrame] = []
-    recent_rows = 0
-    base_rows = base.count()
+    recent = list(levels.batches)  # batches with vertices to which the kept links may lead
+    pruned = False
     try:
         while frontier_size > 0 and (max_rounds is None or depth < max_rounds):
             tail = depth > 0 and frontier_size <= previous_size
+            if tail and (not pruned or len(recent) >= PRUNE_EVERY):
+                reached = levels.read(recent).select(F.col("vertex").alias("dst"))
+                onward = graph.table.join(reached, "dst", "left_anti").select("src", "dst")
+                onward, left = write_and_reload(onward, f"{run_folder}/links={depth:05d}")
+                if not left:
+                    break
+                graph.release()
+                graph, recent, pruned = StoredLinks(onward, size=left), [], True
             hops = TAIL_HOPS if tail else 1
             if max_rounds is not None:
                 hops = min(hops, max_rounds - depth)
-            batch = _expand(frontier, graph, mode, hops, base, recent)
-            batch, rows, deepest = levels.write(batch, depth + hops)
+            visited = levels.read(recent).select("vertex") if recent else None
+            batch, rows, deepest = levels.write(_expand(frontier, graph, mode, hops, visited), depth + hops)
             depth += hops
             if rows == 0:
                 break
-            recent.append(batch)
-            recent_rows += rows
+            recent.append(depth)
             previous_size, frontier_size = frontier_size, deepest
             frontier = batch if hops == 1 else batch.where(F.col(DISTANCE) == F.lit(depth))
-            if len(recent) >= COMPACT_EVERY or recent_rows > COMPACT_SHARE * base_rows:
-                merged = reduce(DataFrame.unionByName, [base, *[p.select("vertex") for p in recent]])
-                base, name = _bucketed_visited(merged, f"{run_folder}/visited={depth:05d}", n)
-                tables.append(name)
-                base_rows += recent_rows
-                recent, recent_rows = [], 0
     finally:
         graph.release()
-        for name in tables:
-            spark.sql(f"DROP TABLE IF EXISTS {name}")
     return levels.read(levels.batches)
 
 

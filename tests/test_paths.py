@@ -77,3 +77,19 @@ def test_partition_independence(spark, sf_small):
     base = sorted(paths.shortest_distances(edges, 1).collect())
     assert sorted(paths.shortest_distances(edges.repartition(7), 1).collect()) == base
     assert sorted(paths.shortest_distances(edges.coalesce(1), 1).collect()) == base
+
+
+def test_links_to_reached_vertices_are_dropped(spark, monkeypatch):
+    kept = []
+
+    def noted(df, path, write=paths.write_and_reload):
+        table, rows = write(df, path)
+        kept.append(rows)
+        return table, rows
+
+    monkeypatch.setattr(paths, "write_and_reload", noted)
+    # 30 accounts that all follow each other, and a chain that starts at one of them.
+    rows = [(a, b) for a in range(1, 31) for b in range(1, 31)] + [(v, v + 1) for v in range(30, 50)]
+    got = as_dict(paths.shortest_distances(edges_of(spark, rows), 1))
+    assert got == {v: 0 if v == 1 else max(1, v - 29) for v in range(1, 51)}
+    assert kept and max(kept) <= 20
