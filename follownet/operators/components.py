@@ -19,26 +19,29 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from follownet.operators import paths
+from follownet.operators.edges import reverse_edges
 from follownet.operators.edges import vertices as edge_vertices
 from follownet.operators.links import StoredLinks, both_ways
-from follownet.session import new_run_folder, write_and_reload
+from follownet.operators.numbering import number_rows
+from follownet.session import new_run_folder, partition_count, write_and_reload
 
 
-def min_label_propagation(edges: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+def min_label_propagation(edges: DataFrame, labels: DataFrame, folder: str, size: int | None = None) -> DataFrame:
     """Smallest label reaching each vertex along ``edges`` (src → dst), to a fixed point.
 
     ``labels`` has ``vertex, label`` with label <= vertex, each label being a
-    vertex that reaches it (initially the vertex itself).
+    vertex that reaches it (initially the vertex itself).  Only labels that
+    changed are offered again.  ``size``, if known, is the number of edges.
     """
     spark = edges.sparkSession
-    links = StoredLinks(edges)
-    current, _ = write_and_reload(labels.select("vertex", "label"), f"{folder}/round=0")
+    links = StoredLinks(edges, size=size)
+    current, _ = write_and_reload(labels.select("vertex", "label", F.lit(True).alias("changed")), f"{folder}/round=0")
     step = 0
     try:
         while True:
             step += 1
             offers = (
-                links.follow(current)
+                links.follow(current.where("changed").select("vertex", "label"))
                 .groupBy(F.col("dst").alias("vertex"))
                 .agg(F.min("label").alias("offer"))
             )
@@ -53,15 +56,14 @@ def min_label_propagation(edges: DataFrame, labels: DataFrame, folder: str) -> D
             )
             observation = Observation()
             path = f"{folder}/round={step}"
-            jumped.observe(
-                observation, F.count(F.when(F.col("label") != F.col("previous"), 1)).alias("changed")
-            ).select("vertex", "label").write.mode("overwrite").parquet(path)
+            changed = (F.col("label") != F.col("previous")).alias("changed")
+            jumped.select("vertex", "label", changed).observe(observation, F.count_if("changed").alias("changed")).write.mode("overwrite").parquet(path)
             current = spark.read.parquet(path)
             if int(observation.get.get("changed", 0) or 0) == 0:
                 break
     finally:
         links.release()
-    return current
+    return current.select("vertex", "label")
 
 
 def weakly_connected_components(edges: DataFrame) -> DataFrame:
@@ -103,83 +105,67 @@ def weakly_connected_components(edges: DataFrame) -> DataFrame:
     return everyone.join(named, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))
 
 
-def _trim(edges: DataFrame, remaining: DataFrame, folder: str, phase: int) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
-    """Repeatedly remove vertices with no in-edge or no out-edge among the remaining ones.
+def _random_numbers(links: DataFrame, folder: str) -> DataFrame:
+    """``vertex, number`` for the vertices with links both ways, in random order.
 
-    Such vertices lie on no cycle, so each is a component of its own.
+    The best linked one comes first, as it most likely lies in the largest component.
     """
-    singles = []
-    step = 0
-    while True:
-        step += 1
-        inner = edges.join(remaining.select(F.col("vertex").alias("src")), "src", "left_semi").join(
-            remaining.select(F.col("vertex").alias("dst")), "dst", "left_semi"
-        )
-        has_out = inner.select(F.col("src").alias("vertex")).distinct()
-        has_in = inner.select(F.col("dst").alias("vertex")).distinct()
-        keep = remaining.join(has_out, "vertex", "left_semi").join(has_in, "vertex", "left_semi")
-        dropped, count = write_and_reload(
-            remaining.join(keep, "vertex", "left_anti").select("vertex", F.col("vertex").alias("component")),
-            f"{folder}/phase={phase}/trim={step}",
-        )
-        if count == 0:
-            return remaining, inner, singles
-        singles.append(dropped)
-        remaining, _ = write_and_reload(keep.select("vertex"), f"{folder}/phase={phase}/kept={step}")
+    outward = links.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("out"))
+    inward = links.groupBy(F.col("dst").alias("vertex")).agg(F.count(F.lit(1)).alias("into"))
+    able, count = write_and_reload(outward.join(inward, "vertex").select("vertex", F.least("out", "into").alias("links")), f"{folder}/able")
+    hub = able.orderBy(F.desc("links"), "vertex").first().vertex if count else None
+    turn = F.when(F.col("vertex") == F.lit(hub), F.lit(-(2**63))).otherwise(F.xxhash64("vertex")).alias("turn")
+    ordered = able.select(turn, "vertex").repartitionByRange(partition_count(links.sparkSession), "turn", "vertex")
+    return number_rows(ordered, f"{folder}/numbers")[0].select("vertex", "number")
+
+
+def _on_both_sides(links: DataFrame) -> DataFrame:
+    """The links whose source is linked to and whose target links on: others lie on no cycle."""
+    entered = links.select(F.col("dst").alias("src")).distinct()
+    left = links.select(F.col("src").alias("dst")).distinct()
+    return links.join(entered, "src", "left_semi").join(left, "dst", "left_semi").select("src", "dst")
 
 
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """``vertex, component``: the smallest id of the vertices that reach it and that it reaches.
 
-    Phases of: trimming acyclic vertices; colouring every vertex with the
-    smallest id reaching it; then, per colour, the vertices that reach the
-    colour's own vertex (a backward search on same-colour edges) form its
-    component.  Each phase settles at least the component of the smallest
-    remaining id, and in practice nearly everything.
+    Vertices get random numbers.  Each phase colours every vertex with the
+    smallest number reaching it; per colour, the vertices that reach the
+    colour's own vertex (a backward search on links within the colour) form its
+    component.  Links of these and links between colours then go.  As the order
+    is random, that splits even long chains into short ones in few phases.
     """
     spark = edges.sparkSession
     folder = new_run_folder(spark, "scc")
-    graph = StoredLinks(edges)
-    remaining, _ = write_and_reload(edge_vertices(edges), f"{folder}/remaining=0")
-    settled: list[DataFrame] = []
+    everyone = edge_vertices(edges)
+    links, left = write_and_reload(edges.where("src != dst").select("src", "dst").distinct(), f"{folder}/links=0")
+    numbers = _random_numbers(links, folder)
+    for end in ("src", "dst"):
+        links = links.join(numbers.withColumnRenamed("vertex", end), end).drop(end).withColumnRenamed("number", end)
+    settled: list[str] = []
     phase = 0
-    try:
-        while True:
-            phase += 1
-            remaining, inner, singles = _trim(graph.table, remaining, folder, phase)
-            settled.extend(singles)
-            if remaining.isEmpty():
-                break
-            colours = min_label_propagation(
-                inner, remaining.select("vertex", F.col("vertex").alias("label")), f"{folder}/phase={phase}/colour"
-            ).withColumnRenamed("label", "colour")
-            src_colour = colours.select(F.col("vertex").alias("src"), F.col("colour").alias("src_colour"))
-            dst_colour = colours.select(F.col("vertex").alias("dst"), F.col("colour").alias("dst_colour"))
-            same = (
-                inner.join(src_colour, "src")
-                .join(dst_colour, "dst")
-                .where(F.col("src_colour") == F.col("dst_colour"))
-                .select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-            )
-            roots = colours.where(F.col("vertex") == F.col("colour")).select(
-                "vertex", F.lit(0).cast("bigint").alias(paths.DISTANCE)
-            )
-            marked = paths.frontier_search(same, roots, paths.DISTANCE, folder=f"{folder}/phase={phase}/marked").select("vertex")
-            found, _ = write_and_reload(
-                colours.join(marked, "vertex", "left_semi").select("vertex", F.col("colour").alias("component")),
-                f"{folder}/phase={phase}/found",
-            )
-            settled.append(found)
-            remaining, left = write_and_reload(
-                remaining.join(found, "vertex", "left_anti"), f"{folder}/remaining={phase}"
-            )
-            if left == 0:
-                break
-    finally:
-        graph.release()
+    while left:
+        phase += 1
+        inner, left = write_and_reload(_on_both_sides(links), f"{folder}/phase={phase}/inner")
+        if not left:
+            break
+        start = both_ways(inner).select(F.col("src").alias("vertex")).distinct()
+        colours = min_label_propagation(inner, start.withColumn("label", F.col("vertex")), f"{folder}/phase={phase}/colour", left)
+        ends = [colours.toDF(end, f"{end}_colour") for end in ("src", "dst")]
+        within = inner.join(ends[0], "src").join(ends[1], "dst").where("src_colour = dst_colour").select("src", "dst", F.col("src_colour").alias("colour"))
+        links, left = write_and_reload(within, f"{folder}/phase={phase}/within")
+        # A colour's own vertex lies on a cycle exactly if a vertex of its colour links to it.
+        roots = links.where("dst = colour").select(F.col("dst").alias("vertex"), F.lit(0).cast("bigint").alias(paths.DISTANCE)).distinct()
+        roots, cycles = write_and_reload(roots, f"{folder}/phase={phase}/roots")
+        if cycles:
+            marked = paths.frontier_search(reverse_edges(links), roots, paths.DISTANCE).select("vertex")
+            found, _ = write_and_reload(colours.join(marked, "vertex", "left_semi"), f"{folder}/phase={phase}/found")
+            settled.append(f"{folder}/phase={phase}/found")
+            for end in ("src", "dst"):
+                links = links.join(found.select(F.col("vertex").alias(end)), end, "left_anti")
     if not settled:
-        return spark.createDataFrame([], "vertex bigint, component bigint")
-    result = settled[0]
-    for piece in settled[1:]:
-        result = result.unionByName(piece)
-    return result
+        return everyone.select("vertex", F.col("vertex").alias("component"))
+    members = spark.read.schema("vertex long, label long").parquet(*settled).toDF("number", "group").join(numbers, "number").select("vertex", "group")
+    names = members.groupBy("group").agg(F.min("vertex").alias("component"))
+    named = members.join(names, "group").select("vertex", "component")
+    return everyone.join(named, "vertex", "left").select("vertex", F.coalesce("component", "vertex").alias("component"))

@@ -72,3 +72,18 @@ def test_wcc_rounds_shrink(spark, monkeypatch):
     edges = spark.range(3000).selectExpr("id src", "id + 1 dst")
     assert components.weakly_connected_components(edges).where("component != 0").isEmpty()
     assert sum(stored) < 8 * 3000
+
+
+def test_scc_long_chain_takes_few_phases(spark, monkeypatch):
+    stored = []
+
+    def noted(df, path, write=components.write_and_reload):
+        stored.append(path)
+        return write(df, path)
+
+    monkeypatch.setattr(components, "write_and_reload", noted)
+    # Two cycles joined by a chain of 300 vertices.
+    edges = spark.createDataFrame([(v, v + 1) for v in range(300)] + [(1, 0), (300, 299)], "src long, dst long")
+    got = {r.vertex: r.component for r in components.strongly_connected_components(edges).collect()}
+    assert got == {v: {1: 0, 300: 299}.get(v, v) for v in range(301)}
+    assert len(stored) < 100
